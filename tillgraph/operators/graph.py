@@ -38,7 +38,7 @@ def product_nodes(rows: DataFrame) -> DataFrame:
 
 def match_customers(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows whose customer node exists; the others are dropped, none is multiplied."""
-    return clean.join(customers.select(*CUSTOMER_KEY), CUSTOMER_KEY, "left_semi")
+    return clean.join(customers.select(*CUSTOMER_KEY), CUSTOMER_KEY, "left_semi").select(*clean.columns)
 
 
 def match_products(clean: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,7 +82,8 @@ def insert_absent(existing: DataFrame, incoming: DataFrame, keys: list[str] | No
     never changed. Keys are the whole row unless given.
     """
     keys = keys or existing.columns
-    return incoming.select(*existing.columns).distinct().join(existing.select(*keys), keys, "left_anti")
+    incoming = incoming.select(*existing.columns).distinct()
+    return incoming.join(existing.select(*keys), keys, "left_anti").select(*existing.columns)
 
 
 def merge_rows(existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ def match_purchases(graph: PurchaseGraph) -> DataFrame:
     repeated for the other variants of its product id.
     """
     with_product = graph.bought.join(graph.products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
-    return with_product.join(graph.customers.select(*CUSTOMER_KEY), CUSTOMER_KEY, "left_semi")
+    return with_product.join(graph.customers.select(*CUSTOMER_KEY), CUSTOMER_KEY, "left_semi").select(*EDGE_COLUMNS)
 
 
 def edges_with_stored_product(graph: PurchaseGraph) -> DataFrame:
@@ -107,13 +108,13 @@ def edges_with_stored_product(graph: PurchaseGraph) -> DataFrame:
     the (much smaller) aggregate, which gives the same rows as checking every
     edge because the check depends on the grouping key only.
     """
-    return graph.bought.join(graph.products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+    return graph.bought.join(graph.products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi").select(*EDGE_COLUMNS)
 
 
 def with_stored_customer(per_customer: DataFrame, graph: PurchaseGraph, column: str = "customer_id") -> DataFrame:
     """Keep the rows of a per-customer table whose customer node is stored."""
     customers = graph.customers.select(F.col("customer_id").alias(column))
-    return per_customer.join(customers, column, "left_semi")
+    return per_customer.join(customers, column, "left_semi").select(*per_customer.columns)
 
 
 def purchases(graph: PurchaseGraph) -> DataFrame:
