@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tillgraph.functions.columns import cost_or_zero, exact_sum, iso_date, utc_date
 from tillgraph.operators.clean import clean_rows, fill_all
 from tillgraph.operators.graph import product_nodes
+from tillgraph.session import ship_package
 from tillgraph.schema import LOADER_COLUMNS, PRODUCT_KEY, PURCHASE_ROW_COLUMNS, SALE_COLUMNS
 
 LATE_AFTER_DAYS = 7
@@ -86,6 +87,7 @@ def brand_text_conflicts(rows: DataFrame) -> DataFrame:
     the Unicode case folding (which Spark has no built-in for) runs on the
     distinct texts only.
     """
+    ship_package(rows.sparkSession)
     texts = (
         rows.where(F.col("brand").isNotNull())
         .groupBy("product_id", "product_line", "brand")
