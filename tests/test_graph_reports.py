@@ -20,6 +20,8 @@ CASES = [
     (jobs.customer_rfm, jobs.CUSTOMER_RFM_SQL, False),
     (jobs.cohort_retention, jobs.COHORT_RETENTION_SQL, False),
     (jobs.purchase_reports, jobs.AVERAGE_SPEND_SQL, False),
+    (jobs.report_console_output, jobs.TOTAL_SPENT_SQL, False),
+    (jobs.graph_sql_query, jobs.GRAPH_SQL_QUERY_SQL, False),
 ]
 
 

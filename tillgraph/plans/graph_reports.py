@@ -137,6 +137,40 @@ WHERE c.customer_id IS NULL OR p.product_id IS NULL
 """
 
 
+# An ad hoc question over the graph tables: purchases, buyers and spend per
+# product line for one order status, given as a named parameter.
+LINE_SPEND_BY_STATUS_QUERY = """
+SELECT e.product_line, COUNT(*) AS purchases, COUNT(DISTINCT e.customer_id) AS customers,
+       CAST(SUM(CAST(e.standard_cost AS DECIMAL(18,6))) AS DOUBLE) AS spent
+FROM bought_edges e
+WHERE e.order_status = :status
+  AND EXISTS (SELECT 1 FROM customer_nodes c WHERE c.customer_id = e.customer_id)
+  AND EXISTS (SELECT 1 FROM product_nodes p
+              WHERE p.product_id = e.product_id AND p.brand = e.brand AND p.product_line = e.product_line)
+GROUP BY e.product_line
+"""
+
+GRAPH_SQL_QUERY_SQL = LINE_SPEND_BY_STATUS_QUERY.replace(":status", "'Approved'")
+
+
+def query_graph(graph, sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL text over the graph, whose tables are visible as ``customer_nodes``,
+    ``product_nodes`` and ``bought_edges``; ``args`` binds ``:name`` parameters.
+
+    The names are session-scoped temporary views, replaced on every call.
+    """
+    spark = graph.bought.sparkSession
+    graph.customers.createOrReplaceTempView("customer_nodes")
+    graph.products.createOrReplaceTempView("product_nodes")
+    graph.bought.createOrReplaceTempView("bought_edges")
+    return spark.sql(sql, args or None)
+
+
+def graph_sql_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases, buyers and spend per product line of approved sales, as caller SQL with a parameter."""
+    return query_graph(read_stored_graph(spark, base_dir), LINE_SPEND_BY_STATUS_QUERY, {"status": "Approved"})
+
+
 def match_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored Customer-BOUGHT-Product path, all edge columns."""
     return graph_ops.match_purchases(read_stored_graph(spark, base_dir))
