@@ -112,9 +112,17 @@ def edges_with_stored_product(graph: PurchaseGraph) -> DataFrame:
 
 
 def with_stored_customer(per_customer: DataFrame, graph: PurchaseGraph, column: str = "customer_id") -> DataFrame:
-    """Keep the rows of a per-customer table whose customer node is stored."""
-    customers = graph.customers.select(F.col("customer_id").alias(column))
-    return per_customer.join(customers, column, "left_semi").select(*per_customer.columns)
+    """Keep the rows of a per-customer table whose customer node is stored.
+
+    Written as an inner join with the distinct stored ids rather than a semi
+    join: the optimiser would push a semi join below the aggregation that
+    made ``per_customer``, back onto every edge, where a customer holding a
+    large share of the edges becomes one oversized join partition. Both
+    sides of this join are already hash-partitioned by customer id (the
+    aggregate and the distinct), so it adds no exchange of edge rows.
+    """
+    customers = graph.customers.select(F.col("customer_id").alias(column)).distinct()
+    return per_customer.join(customers, column, "inner").select(*per_customer.columns)
 
 
 def purchases(graph: PurchaseGraph) -> DataFrame:
