@@ -75,15 +75,36 @@ def build_graph(rows: DataFrame, match: str = "product_id") -> PurchaseGraph:
     return PurchaseGraph(customer_nodes(clean), products, bought_edges(clean, products, match))
 
 
-def insert_absent(existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:
+# Largest number of distinct ids of an incoming batch that is sent to every
+# task to narrow a stored table before an anti-join (8-byte ids: about 32 MB).
+NARROWING_ID_LIMIT = 2_000_000
+
+
+def insert_absent(
+    existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None, narrow_on: str | None = None
+) -> DataFrame:
     """The distinct rows of ``incoming`` that ``existing`` does not hold yet.
 
     This is the set to append for an insert-if-absent merge; existing rows are
     never changed. Keys are the whole row unless given.
+
+    ``narrow_on`` names a key column (such as ``transaction_id``) that a
+    matching stored row must share with an incoming row. When the batch has
+    at most ``NARROWING_ID_LIMIT`` distinct values of it (counted first), the
+    values are broadcast and the stored table is filtered while it is
+    scanned, so only stored rows of the batch's ids are shuffled for the
+    anti-join instead of the whole stored table. Larger batches take the plain
+    anti-join.
     """
-    keys = keys or existing.columns
-    incoming = incoming.select(*existing.columns).distinct()
-    return incoming.join(existing.select(*keys), keys, "left_anti").select(*existing.columns)
+    columns = existing.columns
+    keys = keys or columns
+    incoming = incoming.select(*columns).distinct()
+    stored_keys = existing.select(*keys)
+    if narrow_on is not None:
+        ids = incoming.select(narrow_on).distinct()
+        if ids.count() <= NARROWING_ID_LIMIT:
+            stored_keys = stored_keys.join(F.broadcast(ids), narrow_on, "left_semi").select(*keys)
+    return incoming.join(stored_keys, keys, "left_anti").select(*columns)
 
 
 def merge_rows(existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -110,8 +110,12 @@ def load_batch(store: GraphStore, rows: DataFrame, match: str = "product_id", va
     store.append("products", graph_ops.insert_absent(stored.products, graph_ops.product_nodes(clean)))
 
     stored = store.read()
-    incoming = graph_ops.bought_edges(clean, stored.products, match)
-    store.append("bought", graph_ops.insert_absent(stored.bought, incoming))
+    incoming = graph_ops.bought_edges(clean, stored.products, match).persist()
+    try:
+        absent = graph_ops.insert_absent(stored.bought, incoming, narrow_on="transaction_id")
+        store.append("bought", absent)
+    finally:
+        incoming.unpersist()
     return store.read()
 
 
@@ -157,7 +161,7 @@ def incremental_load_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = read_stored_graph(spark, base_dir)
     clean = clean_rows(read_purchase_rows(spark, base_dir))
     products = graph_ops.merge_rows(stored.products, graph_ops.product_nodes(clean))
-    return graph_ops.insert_absent(stored.bought, graph_ops.bought_edges(clean, products))
+    return graph_ops.insert_absent(stored.bought, graph_ops.bought_edges(clean, products), narrow_on="transaction_id")
 
 
 def merge_customer_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
