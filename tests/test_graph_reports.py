@@ -22,6 +22,9 @@ CASES = [
     (jobs.purchase_reports, jobs.AVERAGE_SPEND_SQL, False),
     (jobs.report_console_output, jobs.TOTAL_SPENT_SQL, False),
     (jobs.graph_sql_query, jobs.GRAPH_SQL_QUERY_SQL, False),
+    (jobs.spend_by_brand, jobs.SPEND_BY_BRAND_SQL, False),
+    (jobs.lapsed_customers, jobs.LAPSED_CUSTOMERS_SQL, False),
+    (jobs.repeat_buyers_by_product, jobs.REPEAT_BUYERS_BY_PRODUCT_SQL, False),
 ]
 
 

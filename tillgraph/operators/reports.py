@@ -235,3 +235,41 @@ def ranked_within(df: DataFrame, partition: list[str], order: list, k: int, rank
     """The first ``k`` rows of each partition group in ``order``, numbered from 1."""
     window = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(window)).where(F.col(rank_name) <= k)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def spend_by_brand(graph: PurchaseGraph) -> DataFrame:
+    """Purchases, buyers and spend per brand, spellings that differ only in outer spaces or case together.
+
+    ``brand_key`` is the brand with outer spaces removed and lower-cased;
+    ``brand_texts`` counts the stored spellings grouped under it.
+    """
+    keyed = match_purchases(graph).withColumn("brand_key", F.lower(F.trim("brand")))
+    return keyed.groupBy("brand_key").agg(
+        F.countDistinct("brand").alias("brand_texts"),
+        F.count(F.lit(1)).alias("purchase_count"),
+        F.countDistinct("customer_id").alias("customer_count"),
+        exact_sum("standard_cost").alias("total_spent"),
+    )
+
+
+def lapsed_customers(graph: PurchaseGraph, days: int = 180) -> DataFrame:
+    """Customers whose latest known purchase is more than ``days`` before the latest date of all purchases."""
+    rfm = customer_rfm(graph)
+    return rfm.where(F.col("recency_days") > days).select(
+        "customer_id", "last_purchase", "recency_days", "purchase_count", "monetary"
+    )
+
+
+def repeat_buyers_by_product(graph: PurchaseGraph) -> DataFrame:
+    """Per product id: buyers, buyers with at least two distinct sales of it, and their share."""
+    per_pair = edges_with_stored_product(graph).groupBy("customer_id", "product_id").agg(
+        F.countDistinct("transaction_id").alias("sales")
+    )
+    per_pair = with_stored_customer(per_pair, graph)
+    return per_pair.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("sales") >= 2).alias("repeat_buyers"),
+    ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))

@@ -136,6 +136,25 @@ LEFT JOIN (SELECT DISTINCT product_id, brand, product_line FROM product_nodes) p
 WHERE c.customer_id IS NULL OR p.product_id IS NULL
 """
 
+SPEND_BY_BRAND_SQL = _WITH_PURCHASES + """
+SELECT lower(trim(brand)) AS brand_key, COUNT(DISTINCT brand) AS brand_texts, COUNT(*) AS purchase_count,
+       COUNT(DISTINCT customer_id) AS customer_count,
+       CAST(SUM(CAST(standard_cost AS DECIMAL(18,6))) AS DOUBLE) AS total_spent
+FROM purchases GROUP BY 1
+"""
+
+LAPSED_CUSTOMERS_SQL = f"""
+SELECT customer_id, last_purchase, recency_days, purchase_count, monetary
+FROM ({CUSTOMER_RFM_SQL}) r WHERE recency_days > 180
+"""
+
+REPEAT_BUYERS_BY_PRODUCT_SQL = _WITH_PURCHASES + """
+, per_pair AS (SELECT customer_id, product_id, COUNT(DISTINCT transaction_id) AS sales
+               FROM purchases GROUP BY 1, 2)
+SELECT product_id, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE sales >= 2) AS repeat_buyers,
+       CAST(COUNT(*) FILTER (WHERE sales >= 2) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM per_pair GROUP BY product_id
+"""
 
 # An ad hoc question over the graph tables: purchases, buyers and spend per
 # product line for one order status, given as a named parameter.
@@ -251,6 +270,21 @@ def purchase_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.purchase_reports(read_stored_graph(spark, base_dir))["average_spend"]
 
 
+def spend_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases, buyers and spend per brand, spelling variants together."""
+    return reports.spend_by_brand(read_stored_graph(spark, base_dir))
+
+
+def lapsed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with no known purchase in the 180 days before the latest purchase date."""
+    return reports.lapsed_customers(read_stored_graph(spark, base_dir), days=180)
+
+
+def repeat_buyers_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers and repeat buyers per product id."""
+    return reports.repeat_buyers_by_product(read_stored_graph(spark, base_dir))
+
+
 def report_console_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print the total-spend report under its title and return the printed table."""
     table = reports.total_spent(read_stored_graph(spark, base_dir))
