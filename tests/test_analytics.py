@@ -166,3 +166,30 @@ def test_segments_cover_every_customer(spark, sf001):
     rows = segments.collect()
     assert len(rows) == customers == len({r.customer_id for r in rows})
     assert {r.segment for r in rows} <= set(range(4))
+
+
+@pytest.mark.parametrize("diagonal,upper_only", [(False, True), (True, False), (False, False)])
+def test_block_product_matches_pairwise_sums(monkeypatch, diagonal, upper_only):
+    import pandas as pd
+
+    from tillgraph.operators import network
+
+    # Small tiles and chunks force the tiled, chunked path on made-up entries.
+    monkeypatch.setattr(network, "TILE", 64)
+    monkeypatch.setattr(network, "CHUNK_CELLS", 500)
+    rng = np.random.default_rng(1)
+    entries = pd.DataFrame({"customer_id": rng.integers(0, 400, 3000), "product_id": rng.integers(0, 300, 3000)})
+    entries = entries.drop_duplicates().reset_index(drop=True)
+    entries["l"], entries["r"] = rng.random(len(entries)), rng.random(len(entries))
+    got = network._block_products(entries, "l", "r", diagonal, upper_only)
+    pairs = entries.merge(entries, on="customer_id")
+    pairs["value"] = pairs["l_x"] * pairs["r_y"]
+    want = pairs.groupby(["product_id_x", "product_id_y"])["value"].sum().reset_index()
+    want.columns = ["a", "b", "value"]
+    if upper_only:
+        want = want[want.a < want.b]
+    elif not diagonal:
+        want = want[want.a != want.b]
+    merged = want.merge(got, on=["a", "b"], how="outer")
+    assert len(merged) == len(want) == len(got)
+    assert np.allclose(merged.value_x, merged.value_y)

@@ -3,10 +3,11 @@
 Product-product figures (common buyers, PageRank's two-step transitions)
 are sums over customers of products of per-customer weights: entries of
 AᵀB for customer-by-product matrices A and B. They are computed as block
-matrix products. Customers are hashed into blocks; each block's rows form a
-small dense matrix (one column per product bought in the block), its AᵀB
-is taken with numpy in tiles of bounded size, and only the non-zero
-product-pair sums leave the task, to be added up by a Spark aggregation.
+matrix products. Customers are hashed into blocks of bounded size; within a
+block AᵀB is accumulated with numpy over chunks of customers, one output tile
+of products at a time, so memory per task is bounded whatever the numbers of
+customers and products; only the non-zero product-pair sums leave the task,
+to be added up by a Spark aggregation.
 No per-customer list of pairs is ever produced, so a customer who bought
 every product costs one dense row, not a quadratic fan-out of join rows.
 
@@ -34,6 +35,8 @@ from tillgraph.sources.tables import PurchaseGraph
 # number of product columns multiplied at once.
 BLOCK_ENTRIES = 200_000
 TILE = 2_048
+# Largest customers x products chunk matrix built at once (4M doubles, 32 MB).
+CHUNK_CELLS = 4_000_000
 CHECKPOINT_EVERY = 10
 # Up to this many product ids the product-rank system is solved exactly in one
 # task (a dense matrix of at most 2000 x 2000 doubles, 32 MB).
@@ -48,27 +51,48 @@ def buyer_pairs(graph: PurchaseGraph) -> DataFrame:
 def _block_products(
     groups: pd.DataFrame, left: str, right: str, diagonal: bool, upper_only: bool
 ) -> pd.DataFrame:
-    customers, customer_index = np.unique(groups["customer_id"].to_numpy(), return_inverse=True)
-    products, product_index = np.unique(groups["product_id"].to_numpy(), return_inverse=True)
-    a = np.zeros((len(customers), len(products)), dtype=np.float64)
-    b = np.zeros_like(a)
-    a[customer_index, product_index] = groups[left].to_numpy(dtype=np.float64)
-    b[customer_index, product_index] = groups[right].to_numpy(dtype=np.float64)
+    """AᵀB of one customer block, in output tiles of at most TILE x TILE products.
+
+    Each output tile is accumulated over chunks of customers, so the task
+    never holds more than one tile of sums and two chunk matrices of at most
+    CHUNK_CELLS cells, whatever the number of customers or products.
+    """
+    order = np.argsort(groups["customer_id"].to_numpy(), kind="stable")
+    customer_ids = groups["customer_id"].to_numpy()[order]
+    _, customer_index = np.unique(customer_ids, return_inverse=True)
+    products, product_index = np.unique(groups["product_id"].to_numpy()[order], return_inverse=True)
+    left_values = groups[left].to_numpy(dtype=np.float64)[order]
+    right_values = groups[right].to_numpy(dtype=np.float64)[order]
+    customers = int(customer_index.max()) + 1 if len(customer_index) else 0
     outputs = []
     for i in range(0, len(products), TILE):
         for j in range(0, len(products), TILE):
             if upper_only and j + TILE <= i:
                 continue
-            block = a[:, i : i + TILE].T @ b[:, j : j + TILE]
-            rows, cols = np.nonzero(block)
-            first, second = products[i + rows], products[j + cols]
-            keep = np.ones(len(rows), dtype=bool)
+            width_i, width_j = min(TILE, len(products) - i), min(TILE, len(products) - j)
+            in_i = (product_index >= i) & (product_index < i + width_i)
+            in_j = (product_index >= j) & (product_index < j + width_j)
+            step = max(1, CHUNK_CELLS // max(width_i, width_j))
+            acc = np.zeros((width_i, width_j))
+            for c0 in range(0, customers, step):
+                c1 = min(customers, c0 + step)
+                lo, hi = np.searchsorted(customer_index, [c0, c1])
+                rows = customer_index[lo:hi] - c0
+                a = np.zeros((c1 - c0, width_i))
+                b = np.zeros((c1 - c0, width_j))
+                mask_i, mask_j = in_i[lo:hi], in_j[lo:hi]
+                a[rows[mask_i], product_index[lo:hi][mask_i] - i] = left_values[lo:hi][mask_i]
+                b[rows[mask_j], product_index[lo:hi][mask_j] - j] = right_values[lo:hi][mask_j]
+                acc += a.T @ b
+            rows_out, cols_out = np.nonzero(acc)
+            first, second = products[i + rows_out], products[j + cols_out]
+            keep = np.ones(len(rows_out), dtype=bool)
             if upper_only:
                 keep &= first < second
             elif not diagonal:
                 keep &= first != second
             outputs.append(
-                pd.DataFrame({"a": first[keep], "b": second[keep], "value": block[rows[keep], cols[keep]]})
+                pd.DataFrame({"a": first[keep], "b": second[keep], "value": acc[rows_out[keep], cols_out[keep]]})
             )
     if not outputs:
         return pd.DataFrame({"a": [], "b": [], "value": []})
