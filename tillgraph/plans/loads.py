@@ -102,21 +102,27 @@ def load_batch(store: GraphStore, rows: DataFrame, match: str = "product_id", va
     if validate:
         check_loadable(rows)
     clean = clean_rows(rows)
+    _append_absent(store, "customers", graph_ops.customer_nodes(clean))
+    _append_absent(store, "products", graph_ops.product_nodes(clean))
+    incoming = graph_ops.bought_edges(clean, store.read_table("products"), match)
+    _append_absent(store, "bought", incoming, narrow_on="transaction_id")
+    return store.read()
 
-    stored = store.read()
-    store.append("customers", graph_ops.insert_absent(stored.customers, graph_ops.customer_nodes(clean)))
 
-    stored = store.read()
-    store.append("products", graph_ops.insert_absent(stored.products, graph_ops.product_nodes(clean)))
+def _append_absent(store: GraphStore, table: str, incoming: DataFrame, narrow_on: str | None = None) -> None:
+    """Append the distinct rows of ``incoming`` that the stored table does not hold.
 
-    stored = store.read()
-    incoming = graph_ops.bought_edges(clean, stored.products, match).persist()
+    A table never written yet holds nothing, so its first load appends the
+    (already distinct) rows without an anti-join.
+    """
+    if not store.has_table(table):
+        store.append(table, incoming)
+        return
+    incoming = incoming.persist()
     try:
-        absent = graph_ops.insert_absent(stored.bought, incoming, narrow_on="transaction_id")
-        store.append("bought", absent)
+        store.append(table, graph_ops.insert_absent(store.read_table(table), incoming, narrow_on=narrow_on))
     finally:
         incoming.unpersist()
-    return store.read()
 
 
 def copy_graph(spark: SparkSession, graph: PurchaseGraph, purpose: str, as_sets: bool = True) -> GraphStore:

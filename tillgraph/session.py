@@ -19,8 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Coalesce shuffle partitions by size, not to keep every core busy.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     # Stream state (seen sales, running totals) grows with the data: keep it
     # in RocksDB on local disk rather than on the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -37,6 +37,10 @@ class GraphStore:
     def table_path(self, table: str) -> str:
         return f"{self.path}/{TABLES[table][0]}"
 
+    def has_table(self, table: str) -> bool:
+        """Whether the table has been written at all (a metadata check, no job)."""
+        return _exists(self.spark, self.table_path(table))
+
     def read_table(self, table: str) -> DataFrame:
         path = self.table_path(table)
         schema = TABLES[table][1]
