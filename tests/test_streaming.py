@@ -103,3 +103,63 @@ def test_first_arrivals_and_alerts_fire_once(spark, landing, odd):
         F.min(F.struct("loaded_at", "source_file")).alias("m"))
     want_a = unknown.select("customer_id", "m.loaded_at", "m.source_file")
     assert_same_rows(rows_of_spark(monitors.new_customer_alerts_result(spark, out_a)), rows_of_spark(want_a))
+
+
+def test_default_load_lies_between_variant_and_full_fan_out(spark, landing):
+    rows, folder, hidden, tmp = landing
+    store = GraphStore(spark, str(tmp / "graph"))
+    run_twice(lambda: [ingest.stream_graph_load(
+        monitors.purchase_row_stream(spark, folder, 2), store, str(tmp / "ck"), match="product_id")], folder, hidden)
+    got = set(rows_of_spark(store.read().bought))
+    assert len(got) == store.read().bought.count()
+    assert set(rows_of_spark(graph_ops.build_graph(rows, match="variant").bought)) <= got
+    assert got <= set(rows_of_spark(graph_ops.build_graph(rows).bought))
+
+
+def test_csv_stream_equals_quarantine_load_of_all_files(spark, tmp_path):
+    from tillgraph.plans.files import quarantine_load
+    from tillgraph.sources import csv_exports
+
+    # Made-up exports for the test: the second file has a record without a customer id.
+    contents = {
+        "a.csv": "transaction_id,product_id,customer_id,brand,product_line,list_price,standard_cost\n"
+                 "1,10,100,Acme,Road,5.0,1.0\n2,10,101,acme,Road,6.0,\n",
+        "b.csv": "customer_id,transaction_id,product_id,list_price,online_order\n"
+                 ",3,10,5.0,1\n102,4,11,7.5,0.0\n100,1,10,5.0,\n",
+    }
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, (name, text) in enumerate(contents.items()):
+        (landing / name).write_text(text)
+        os.utime(landing / name, (1_600_000_000 + i, 1_600_000_000 + i))
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    files = ingest.csv_file_stream(spark, str(landing), 1)
+    run_until_drained(ingest.stream_csv_to_graph(files, store, str(tmp_path / "quarantine"), str(tmp_path / "ck")))
+    run_until_drained(ingest.stream_csv_to_graph(
+        ingest.csv_file_stream(spark, str(landing), 1), store, str(tmp_path / "quarantine"), str(tmp_path / "ck")))
+    batch_store = GraphStore(spark, str(tmp_path / "batch"))
+    records = csv_exports.raw_records(csv_exports.read_export_files(spark, str(landing)))
+    quarantine_load(batch_store, records, str(tmp_path / "batch-quarantine"), match="variant")
+    assert sorted(rows_of_spark(store.read().bought), key=repr) == sorted(rows_of_spark(batch_store.read().bought), key=repr)
+    assert store.read().bought.count() == 4
+
+
+def test_workbook_stream_reports_bad_files_and_converts_each_once(spark, tmp_path):
+    from tests.xlsx_writer import workbook
+    from tillgraph.schema import EXPORT_COLUMNS
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up workbooks for the test, and one corrupt upload.
+    good = workbook([("Transactions", [["note"], EXPORT_COLUMNS, [1, 10, 100, ("date", 42740), True, "Approved",
+                                                                  "Acme", "Road", "low", "small", 5.0, 1.0]])])
+    (landing / "w1.xlsx").write_bytes(good)
+    (landing / "w2.xlsx").write_bytes(b"corrupt")
+    (landing / "w3.xlsx").write_bytes(good)
+    out, errors, ck = str(tmp_path / "rows"), str(tmp_path / "errors"), str(tmp_path / "ck")
+    for _ in range(2):
+        run_until_drained(ingest.stream_workbook_ingest(ingest.workbook_file_stream(spark, str(landing), 1), out, errors, ck))
+    rows = ingest.workbook_rows_result(spark, out).collect()
+    assert len(rows) == 2 and {r.transaction_date for r in rows} == {"2017-01-05"}
+    bad = ingest.workbook_errors_result(spark, errors).collect()
+    assert len(bad) == 1 and bad[0].path.endswith("w2.xlsx")
