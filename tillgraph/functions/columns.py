@@ -10,7 +10,7 @@ from tillgraph.schema import FALSE_FLAGS, MISSING_TOKENS, TRUE_FLAGS
 # Money is added at six decimal places so that sums do not depend on row order.
 MONEY_TYPE = "decimal(18,6)"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0)?$"
+_WHOLE_NUMBER = r"^[0-9]+(\.0)?$"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFINITE = r"^[+-]?(inf|Inf|INF|infinity|Infinity|INFINITY)$"
 
