@@ -73,3 +73,11 @@ def test_number_text_is_shortest_round_trip():
     assert number_text(2400.0) == "2400"
     assert number_text(0.1 + 0.2) == repr(0.1 + 0.2)
     assert float(number_text(648.7)) == 648.7
+
+
+def test_iso_date_cells(spark):
+    rows = base_rows()
+    rows[2][3] = ("isodate", "2017-01-05T00:00:00")
+    data = workbook([("Transactions", rows)])
+    first = decode_workbooks(files_df(spark, [("c.xlsx", data)])).orderBy("sheet_row").first()
+    assert first.transaction_date == "2017-01-05"

@@ -39,6 +39,8 @@ def cell_xml(ref, value):
         return f'<c r="{ref}" t="inlineStr"><is>{runs}</is></c>'
     if kind == "date":
         return f'<c r="{ref}" s="1"><v>{value[1]}</v></c>'
+    if kind == "isodate":
+        return f'<c r="{ref}" t="d"><v>{value[1]}</v></c>'
     if kind == "error":
         return f'<c r="{ref}" t="e"><v>#N/A</v></c>'
     if kind == "formula":

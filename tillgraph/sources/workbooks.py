@@ -13,6 +13,7 @@ skipped and row 2 names the columns. Cells decode as:
 * shared, inline and rich-text strings: their plain text, nothing trimmed;
 * numbers: a double, or a date-time when the cell's number format is a date
   format (1900 or 1904 date system, fraction of a day as time of day);
+* ISO 8601 date cells (``t="d"``): the date-time they name;
 * booleans: the flag; formulas: their cached value; errors and left-out
   cells: null.
 """
@@ -161,6 +162,8 @@ def _cell_value(cell, strings: list[str], date_styles: list[bool], epoch: dt.dat
         return raw
     if kind == "b":
         return raw.strip() in ("1", "true")
+    if kind == "d":
+        return dt.datetime.fromisoformat(raw.strip().rstrip("Z"))
     number = float(raw)
     style = int(cell.get("s", "0"))
     if style < len(date_styles) and date_styles[style]:
