@@ -25,6 +25,7 @@ CASES = [
     (jobs.spend_by_brand, jobs.SPEND_BY_BRAND_SQL, False),
     (jobs.lapsed_customers, jobs.LAPSED_CUSTOMERS_SQL, False),
     (jobs.repeat_buyers_by_product, jobs.REPEAT_BUYERS_BY_PRODUCT_SQL, False),
+    (jobs.basket_size_by_channel, jobs.BASKET_SIZE_BY_CHANNEL_SQL, False),
 ]
 
 

@@ -273,3 +273,17 @@ def repeat_buyers_by_product(graph: PurchaseGraph) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(F.col("sales") >= 2).alias("repeat_buyers"),
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+
+
+def basket_size_by_channel(graph: PurchaseGraph) -> DataFrame:
+    """How many sales have baskets of 1, 2, ... product ids, online versus in store.
+
+    A basket is the distinct product ids of the purchases sharing a
+    transaction id and channel; ``purchase_count`` adds up their edges.
+    """
+    baskets = match_purchases(graph).groupBy("transaction_id", "online_order").agg(
+        F.countDistinct("product_id").alias("basket_size"), F.count(F.lit(1)).alias("edges")
+    )
+    return baskets.groupBy("online_order", "basket_size").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("edges").alias("purchase_count")
+    )

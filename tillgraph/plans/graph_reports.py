@@ -155,6 +155,11 @@ SELECT product_id, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE sales >= 2) AS rep
        CAST(COUNT(*) FILTER (WHERE sales >= 2) AS DOUBLE) / COUNT(*) AS repeat_rate
 FROM per_pair GROUP BY product_id
 """
+BASKET_SIZE_BY_CHANNEL_SQL = _WITH_PURCHASES + """
+, baskets AS (SELECT transaction_id, online_order, COUNT(DISTINCT product_id) AS basket_size, COUNT(*) AS edges
+              FROM purchases GROUP BY 1, 2)
+SELECT online_order, basket_size, COUNT(*) AS sales, SUM(edges) AS purchase_count FROM baskets GROUP BY 1, 2
+"""
 
 # An ad hoc question over the graph tables: purchases, buyers and spend per
 # product line for one order status, given as a named parameter.
@@ -285,6 +290,11 @@ def repeat_buyers_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.repeat_buyers_by_product(read_stored_graph(spark, base_dir))
 
 
+def basket_size_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per basket size (distinct product ids per sale), online versus in store."""
+    return reports.basket_size_by_channel(read_stored_graph(spark, base_dir))
+
+
 def report_console_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print the total-spend report under its title and return the printed table."""
     table = reports.total_spent(read_stored_graph(spark, base_dir))
