@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgraph.operators import graph as graph_ops
 from tillgraph.operators import reports
-from tillgraph.sources.tables import read_stored_graph
+from tillgraph.sources.tables import PurchaseGraph, read_stored_graph
 
 # Purchases: stored edges whose customer and full product key are stored nodes.
 PURCHASES_SQL = """
@@ -177,7 +177,7 @@ GROUP BY e.product_line
 GRAPH_SQL_QUERY_SQL = LINE_SPEND_BY_STATUS_QUERY.replace(":status", "'Approved'")
 
 
-def query_graph(graph, sql: str, args: dict | None = None) -> DataFrame:
+def query_graph(graph: PurchaseGraph, sql: str, args: dict | None = None) -> DataFrame:
     """Run SQL text over the graph, whose tables are visible as ``customer_nodes``,
     ``product_nodes`` and ``bought_edges``; ``args`` binds ``:name`` parameters.
 

@@ -193,7 +193,7 @@ def merge_bought_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = read_stored_graph(spark, base_dir)
     store = copy_graph(spark, stored, "merge-edges")
     incoming = graph_ops.bought_edges(clean_rows(read_purchase_rows(spark, base_dir)), None, match="variant")
-    store.append("bought", graph_ops.insert_absent(store.read_table("bought"), incoming))
+    store.append("bought", graph_ops.insert_absent(store.read_table("bought"), incoming, narrow_on="transaction_id"))
     return store.read_table("bought")
 
 

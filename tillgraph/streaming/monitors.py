@@ -23,12 +23,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillgraph.functions.columns import MONEY_TYPE
+from tillgraph.functions.columns import MONEY_TYPE, utc_date
 from tillgraph.operators.audits import LATE_AFTER_DAYS, with_delay_days
 from tillgraph.operators.clean import clean_rows, fill_all
 from tillgraph.schema import CLEAN_SCHEMA, LOADER_COLUMNS, PURCHASE_ROWS_SCHEMA
 from tillgraph.session import ship_package
-from tillgraph.functions.columns import utc_date
 from tillgraph.streaming.batch_log import BatchLog, start_for_each_batch
 
 
