@@ -8,8 +8,9 @@ streaming aggregation in update mode, and each batch's updated rows go to a
 dropped for lateness: no watermark discards rows.
 
 Checkpoints hold the source progress and the state, so a restart resumes
-without counting any row twice. On a large deployment set the RocksDB state
-store provider, as per-sale state grows with the number of distinct sales.
+without counting any row twice. Per-sale state grows with the number of
+distinct sales, so sessions from ``build_session`` keep it in the RocksDB
+state store.
 """
 
 from __future__ import annotations
