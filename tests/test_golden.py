@@ -97,3 +97,16 @@ def test_report_printing(spark, capsys):
 def test_nan_cost_counts_as_zero(spark):
     graph = build_graph(rows(spark, [(9, 40, 104, "2017-01-01", False, "Approved", "A", "Road", 5.0, NAN)]))
     assert [tuple(r) for r in reports.total_spent(graph).collect()] == [(104, 0.0)]
+
+
+def test_lazy_merge_equals_stored_load(spark, tmp_path):
+    from tillgraph.operators.graph import merge_graph
+
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    load_batch(store, rows(spark, BATCH_B))
+    stored = load_batch(store, rows(spark, BATCH_A))
+    merged = merge_graph(build_graph(rows(spark, BATCH_B)), rows(spark, BATCH_A))
+    for name in ("customers", "products", "bought"):
+        assert sorted(map(tuple, getattr(merged, name).collect()), key=repr) == sorted(
+            map(tuple, getattr(stored, name).collect()), key=repr)
+    assert merged.bought.count() == 13

@@ -81,3 +81,23 @@ def test_iso_date_cells(spark):
     data = workbook([("Transactions", rows)])
     first = decode_workbooks(files_df(spark, [("c.xlsx", data)])).orderBy("sheet_row").first()
     assert first.transaction_date == "2017-01-05"
+
+
+def test_folder_conversion_and_header_row(spark, tmp_path):
+    from tillgraph.sources.csv_exports import read_csv
+    from tillgraph.sources.workbooks import convert_workbooks, read_workbooks
+
+    source = tmp_path / "inbox"
+    source.mkdir()
+    (source / "a.xlsx").write_bytes(workbook([("Transactions", base_rows())]))
+    shifted = [["another note"]] + base_rows()
+    (source / "b.xlsx").write_bytes(workbook([("Transactions", shifted)]))
+    assert read_workbooks(spark, str(source / "a.xlsx")).count() == 3
+    assert read_workbooks(spark, str(source / "b.xlsx"), header_row=3).count() == 3
+    target = str(tmp_path / "csv")
+    convert_workbooks(spark, str(source / "a.xlsx"), target)
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["path", "sheet_row", *HEADER]])
+    back = read_csv(spark, target, schema).orderBy("sheet_row").collect()
+    assert [r.transaction_id for r in back] == ["1", "2", "3"]

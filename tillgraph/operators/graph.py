@@ -112,6 +112,21 @@ def merge_rows(existing: DataFrame, incoming: DataFrame, keys: list[str] | None
     return existing.unionByName(insert_absent(existing, incoming, keys))
 
 
+def merge_graph(existing: PurchaseGraph, rows: DataFrame, match: str = "product_id") -> PurchaseGraph:
+    """The graph after merging typed raw rows into ``existing``, as lazy plans (nothing is written).
+
+    Nodes are merged first, and the rows' sales link to the variants of the
+    merged product table, as a stored load does.
+    """
+    clean = clean_rows(rows)
+    customers = merge_rows(existing.customers, customer_nodes(clean))
+    products = merge_rows(existing.products, product_nodes(clean))
+    bought = existing.bought.unionByName(
+        insert_absent(existing.bought, bought_edges(clean, products, match), narrow_on="transaction_id")
+    )
+    return PurchaseGraph(customers, products, bought)
+
+
 def match_purchases(graph: PurchaseGraph) -> DataFrame:
     """Every Customer-BOUGHT-Product path: edges whose two end nodes are stored.
 

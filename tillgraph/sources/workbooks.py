@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from tillgraph.schema import EXPORT_COLUMNS
 from tillgraph.session import ship_package
+from tillgraph.sources.csv_exports import write_csv
 
 SHEET = "Transactions"
 HEADER_ROW = 2
@@ -247,7 +248,9 @@ def _typed(column: str, value):
     return cell_text(value)
 
 
-def _decode(batches: Iterator[pd.DataFrame], sheet: str, columns: list[str], typed: bool, on_error: str):
+def _decode(
+    batches: Iterator[pd.DataFrame], sheet: str, columns: list[str], typed: bool, on_error: str, header_row: int
+):
     out_columns = ["path", "sheet_row", *columns, "error"]
     for files in batches:
         for path, content in zip(files["path"], files["content"]):
@@ -255,9 +258,9 @@ def _decode(batches: Iterator[pd.DataFrame], sheet: str, columns: list[str], typ
             try:
                 positions = None
                 for row_number, cells in sheet_rows(bytes(content), sheet):
-                    if row_number < HEADER_ROW:
+                    if row_number < header_row:
                         continue
-                    if row_number == HEADER_ROW:
+                    if row_number == header_row:
                         names = {cell_text(v): i for i, v in cells.items() if v is not None}
                         positions = [names.get(c, -1) for c in columns]
                         continue
@@ -305,9 +308,11 @@ def decode_workbooks(
     columns: list[str] | None = None,
     typed: bool = False,
     on_error: str = "fail",
+    header_row: int = HEADER_ROW,
 ) -> DataFrame:
     """Rows of the named sheet of every workbook in ``files`` (``path``, ``content`` bytes).
 
+    ``header_row`` (1-based) names the columns; rows above it are skipped.
     With ``typed`` the cells keep their types; otherwise every value is CSV
     text. ``on_error="fail"`` stops the job naming the file of a missing sheet
     or unreadable archive; ``"report"`` instead gives that file one row whose
@@ -317,7 +322,7 @@ def decode_workbooks(
     ship_package(files.sparkSession)
     schema = _schema(columns, typed)
     decoded = files.select("path", "content").mapInPandas(
-        lambda it: _decode(it, sheet, columns, typed, on_error), schema
+        lambda it: _decode(it, sheet, columns, typed, on_error, header_row), schema
     )
     return decoded if on_error == "report" else decoded.drop("error")
 
@@ -332,6 +337,20 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet: str = SHEET, typed: bool = True) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, path: str, sheet: str = SHEET, typed: bool = True, header_row: int = HEADER_ROW
+) -> DataFrame:
     """Scan a folder of workbooks: the named sheet of each, one row per data row."""
-    return decode_workbooks(read_workbook_files(spark, path), sheet=sheet, typed=typed)
+    return decode_workbooks(read_workbook_files(spark, path), sheet=sheet, typed=typed, header_row=header_row)
+
+
+def convert_workbooks(
+    spark: SparkSession, source: str, destination: str, sheet: str = SHEET, header_row: int = HEADER_ROW
+) -> None:
+    """Write the named sheet of every workbook under ``source`` as a CSV folder at ``destination``.
+
+    Cells are written as their CSV text, with the workbook path and sheet row
+    of each record; earlier output at the destination is replaced.
+    """
+    rows = decode_workbooks(read_workbook_files(spark, source), sheet=sheet, header_row=header_row)
+    write_csv(rows, destination)
