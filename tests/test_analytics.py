@@ -193,3 +193,21 @@ def test_block_product_matches_pairwise_sums(monkeypatch, diagonal, upper_only):
     merged = want.merge(got, on=["a", "b"], how="outer")
     assert len(merged) == len(want) == len(got)
     assert np.allclose(merged.value_x, merged.value_y)
+
+
+def test_heavy_hitter_summary_error_bound_with_small_capacity(spark):
+    from collections import Counter
+
+    from tillgraph.operators.sketches import approx_top_values
+
+    # Made-up skewed stream for the test: one value holds a third of the rows.
+    rng = np.random.default_rng(3)
+    values = np.concatenate([np.full(3000, 7), rng.zipf(1.5, 6000) % 500]).astype("int64")
+    rng.shuffle(values)
+    df = spark.createDataFrame([(int(v),) for v in values], "product_id long").repartition(4)
+    capacity = 50
+    top = approx_top_values(df, "product_id", k=5, capacity=capacity).collect()
+    exact = Counter(values.tolist())
+    assert top[0].product_id == 7
+    for row in top:
+        assert 0 <= exact[row.product_id] - row.approx_rows <= len(values) / (capacity + 1)
