@@ -26,6 +26,7 @@ CASES = [
     (jobs.lapsed_customers, jobs.LAPSED_CUSTOMERS_SQL, False),
     (jobs.repeat_buyers_by_product, jobs.REPEAT_BUYERS_BY_PRODUCT_SQL, False),
     (jobs.basket_size_by_channel, jobs.BASKET_SIZE_BY_CHANNEL_SQL, False),
+    (jobs.customer_lifetime_value, jobs.CUSTOMER_LIFETIME_VALUE_SQL, False),
 ]
 
 

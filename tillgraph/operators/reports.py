@@ -287,3 +287,31 @@ def basket_size_by_channel(graph: PurchaseGraph) -> DataFrame:
     return baskets.groupBy("online_order", "basket_size").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("edges").alias("purchase_count")
     )
+
+
+def customer_lifetime_value(graph: PurchaseGraph, horizon_days: int = 365) -> DataFrame:
+    """Spend to date and a run-rate projection of the next ``horizon_days`` of spend per customer.
+
+    The run rate is the customer's spend divided by the days from its first
+    known purchase to the latest purchase date of all customers (both
+    included); customers without a known purchase date get no projection.
+    """
+    dated = edges_with_stored_product(graph).withColumn("purchase_date", iso_date("transaction_date"))
+    per_customer = dated.groupBy("customer_id").agg(
+        F.min("purchase_date").alias("first_purchase"),
+        F.max("purchase_date").alias("last_purchase"),
+        F.countDistinct("transaction_id").alias("frequency"),
+        exact_sum("standard_cost").alias("spend_to_date"),
+    )
+    per_customer = with_stored_customer(per_customer, graph)
+    as_of = per_customer.agg(F.max("last_purchase")).scalar()
+    observed = (F.datediff(as_of, F.col("first_purchase")) + 1).cast("int")
+    return per_customer.select(
+        "customer_id",
+        "first_purchase",
+        "last_purchase",
+        "frequency",
+        "spend_to_date",
+        observed.alias("observed_days"),
+        (F.col("spend_to_date") * F.lit(horizon_days) / observed).alias("projected_spend"),
+    )

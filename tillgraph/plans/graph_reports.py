@@ -160,6 +160,20 @@ BASKET_SIZE_BY_CHANNEL_SQL = _WITH_PURCHASES + """
               FROM purchases GROUP BY 1, 2)
 SELECT online_order, basket_size, COUNT(*) AS sales, SUM(edges) AS purchase_count FROM baskets GROUP BY 1, 2
 """
+CUSTOMER_LIFETIME_VALUE_SQL = _WITH_PURCHASES + f"""
+, per_customer AS (
+  SELECT customer_id, MIN({_VALID_DATE}) AS first_purchase, MAX({_VALID_DATE}) AS last_purchase,
+         COUNT(DISTINCT transaction_id) AS frequency,
+         CAST(SUM(CAST(standard_cost AS DECIMAL(18,6))) AS DOUBLE) AS spend_to_date
+  FROM purchases GROUP BY customer_id),
+spans AS (
+  SELECT *, CAST(date_diff('day', first_purchase, (SELECT MAX(last_purchase) FROM per_customer)) + 1 AS INTEGER)
+              AS observed_days
+  FROM per_customer)
+SELECT customer_id, first_purchase, last_purchase, frequency, spend_to_date, observed_days,
+       spend_to_date * 365 / observed_days AS projected_spend
+FROM spans
+"""
 
 # An ad hoc question over the graph tables: purchases, buyers and spend per
 # product line for one order status, given as a named parameter.
@@ -295,6 +309,11 @@ def basket_size_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.basket_size_by_channel(read_stored_graph(spark, base_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend to date and a one-year run-rate projection per customer."""
+    return reports.customer_lifetime_value(read_stored_graph(spark, base_dir), horizon_days=365)
+
+
 def report_console_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print the total-spend report under its title and return the printed table."""
     table = reports.total_spent(read_stored_graph(spark, base_dir))
