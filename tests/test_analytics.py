@@ -211,3 +211,15 @@ def test_heavy_hitter_summary_error_bound_with_small_capacity(spark):
     assert top[0].product_id == 7
     for row in top:
         assert 0 <= exact[row.product_id] - row.approx_rows <= len(values) / (capacity + 1)
+
+
+def test_pagerank_iteration_agrees_with_exact_solve(spark, sf001, monkeypatch):
+    from tillgraph.operators import network
+    from tillgraph.sources.tables import read_stored_graph
+
+    graph = read_stored_graph(spark, sf001)
+    exact = {(r.node_type, r.node_id): r.rank for r in network.pagerank(graph).collect()}
+    monkeypatch.setattr(network, "LOCAL_SOLVE_MAX_PRODUCTS", 0)
+    iterated = {(r.node_type, r.node_id): r.rank for r in network.pagerank(graph).collect()}
+    assert exact.keys() == iterated.keys()
+    assert max(abs(exact[k] - iterated[k]) / exact[k] for k in exact) < 1e-5

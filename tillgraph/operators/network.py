@@ -185,11 +185,13 @@ def customer_components(graph: PurchaseGraph, max_rounds: int = 200) -> DataFram
         )
         updated = _checkpointed(updated, round_number)
         previous = product_labels.withColumnRenamed("label", "previous")
-        changed = updated.join(previous, "product_id").where(F.col("label") != F.col("previous"))
-        if changed.isEmpty():
-            product_labels = updated
-            break
+        # A full count (not a first-row probe) computes and caches every
+        # partition of the new labels, so the old ones can be released.
+        changed = updated.join(previous, "product_id").where(F.col("label") != F.col("previous")).count()
+        product_labels.unpersist()
         product_labels = updated
+        if changed == 0:
+            break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     customer_labels = (
@@ -244,6 +246,7 @@ def _iterate_product_ranks(
         moved = updated.join(ranks.withColumnRenamed("rank", "old"), "product_id").agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved")
         ).first()["moved"]
+        ranks.unpersist()
         ranks = updated
         if moved is None or moved < tolerance:
             return ranks
