@@ -90,11 +90,11 @@ def insert_absent(
 
     ``narrow_on`` names a key column (such as ``transaction_id``) that a
     matching stored row must share with an incoming row. When the batch has
-    at most ``NARROWING_ID_LIMIT`` distinct values of it (counted first), the
-    values are broadcast and the stored table is filtered while it is
-    scanned, so only stored rows of the batch's ids are shuffled for the
-    anti-join instead of the whole stored table. Larger batches take the plain
-    anti-join.
+    at most ``NARROWING_ID_LIMIT`` distinct values of it (counted first, with
+    their range), the stored table is read only within that range and then
+    filtered by the broadcast values while it is scanned, so only stored rows
+    of the batch's ids are shuffled for the anti-join instead of the whole
+    stored table. Larger batches take the plain anti-join.
     """
     columns = existing.columns
     keys = keys or columns
@@ -102,8 +102,15 @@ def insert_absent(
     stored_keys = existing.select(*keys)
     if narrow_on is not None:
         ids = incoming.select(narrow_on).distinct()
-        if ids.count() <= NARROWING_ID_LIMIT:
-            stored_keys = stored_keys.join(F.broadcast(ids), narrow_on, "left_semi").select(*keys)
+        stats = ids.agg(F.count(F.lit(1)).alias("n"), F.min(narrow_on).alias("low"), F.max(narrow_on).alias("high")).first()
+        if stats["n"] == 0:
+            return incoming.limit(0)
+        if stats["n"] <= NARROWING_ID_LIMIT:
+            # The range filter reaches the Parquet scan, which skips row groups
+            # whose id range lies outside the batch's (stored edge files are
+            # sorted by transaction id); the broadcast semi join keeps the rest exact.
+            in_range = F.col(narrow_on).between(stats["low"], stats["high"])
+            stored_keys = stored_keys.where(in_range).join(F.broadcast(ids), narrow_on, "left_semi").select(*keys)
     return incoming.join(stored_keys, keys, "left_anti").select(*columns)
 
 

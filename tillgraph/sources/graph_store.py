@@ -27,6 +27,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _sorted(table: str, rows: DataFrame) -> DataFrame:
+    """Edge files are written sorted by transaction id within each file, so
+    their row groups carry narrow id ranges that filters on the id can skip."""
+    return rows.sortWithinPartitions("transaction_id") if table == "bought" else rows
+
+
 class GraphStore:
     """Customer, product and BOUGHT tables under ``path``."""
 
@@ -53,8 +59,9 @@ class GraphStore:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows (already checked to be absent) to one table."""
-        schema = TABLES[table][1]
-        rows.select(*[f.name for f in schema.fields]).write.mode("append").parquet(self.table_path(table))
+        _sorted(table, rows.select(*[f.name for f in TABLES[table][1].fields])).write.mode("append").parquet(
+            self.table_path(table)
+        )
 
     def write(self, graph: PurchaseGraph, as_sets: bool = False) -> None:
         """Store a whole graph, replacing earlier contents; nodes before edges.
@@ -68,5 +75,5 @@ class GraphStore:
             rows = df.select(*[f.name for f in schema.fields])
             if as_sets:
                 rows = rows.distinct()
-            rows.write.mode("overwrite").parquet(self.table_path(table))
+            _sorted(table, rows).write.mode("overwrite").parquet(self.table_path(table))
 
