@@ -239,8 +239,11 @@ def _examples(pages: list[list[Block]], draw: np.random.Generator) -> Iterator[t
         labels = [int(any(n in MAIN for n in b.path) and not any(n in ASIDE for n in b.path)) for b in own]
         if not any(labels):
             continue
-        renamed = str(draw.choice(MAIN))
-        page = [Block(tuple(renamed if n in MAIN else n for n in b.path), b.text, b.linked) for b in own]
+        # The main text's own element is often a plain one with a telling name.
+        renamed = (*(["div"] if draw.random() < 0.6 else []), str(draw.choice(MAIN)))
+        page = [
+            Block(tuple(x for n in b.path for x in (renamed if n in MAIN else (n,))), b.text, b.linked) for b in own
+        ]
         for name in draw.choice(ASIDE, 4):
             at = int(draw.integers(0, len(page) + 1))
             around = page[min(at, len(page) - 1)].path if draw.random() < 0.5 else ("html", "body")
