@@ -213,13 +213,26 @@ def test_heavy_hitter_summary_error_bound_with_small_capacity(spark):
         assert 0 <= exact[row.product_id] - row.approx_rows <= len(values) / (capacity + 1)
 
 
-def test_pagerank_iteration_agrees_with_exact_solve(spark, sf001, monkeypatch):
+def test_pagerank_solves_its_equation(spark, sf001):
     from tillgraph.operators import network
     from tillgraph.sources.tables import read_stored_graph
 
     graph = read_stored_graph(spark, sf001)
-    exact = {(r.node_type, r.node_id): r.rank for r in network.pagerank(graph).collect()}
-    monkeypatch.setattr(network, "LOCAL_SOLVE_MAX_PRODUCTS", 0)
-    iterated = {(r.node_type, r.node_id): r.rank for r in network.pagerank(graph).collect()}
-    assert exact.keys() == iterated.keys()
-    assert max(abs(exact[k] - iterated[k]) / exact[k] for k in exact) < 1e-5
+    found = {(r.node_type, r.node_id): r.rank for r in network.pagerank(graph).collect()}
+    place = {node: i for i, node in enumerate(found)}
+    weights = np.zeros((len(place), len(place)))
+    for r in network.buyer_pairs(graph).collect():
+        a, b = place["customer", r.customer_id], place["product", r.product_id]
+        weights[a, b] = weights[b, a] = r.weight
+    steps = weights / weights.sum(axis=1)[:, None]
+    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * steps.T, np.full(len(place), 0.15 / len(place)))
+    assert np.allclose(list(found.values()), exact, rtol=1e-5)
+
+
+def test_components_of_a_long_chain(spark):
+    from tillgraph.operators.components import connected_components
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(10, 510)] + [(1, 2), (3, None), (4, 4)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {1: 1, 2: 1} | {i: 10 for i in range(10, 511)}
+    assert connected_components(links.limit(0)).count() == 0

@@ -9,10 +9,10 @@ from tillgraph.schema import FALSE_FLAGS, MISSING_TOKENS, TRUE_FLAGS
 
 # Money is added at six decimal places so that sums do not depend on row order.
 MONEY_TYPE = "decimal(18,6)"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_WHOLE_NUMBER = r"^[0-9]+(\.0)?$"
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITE = r"^[+-]?(inf|Inf|INF|infinity|Infinity|INFINITY)$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_WHOLE_NUMBER = r"^[0-9]+(\.0)?\z"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INFINITE = r"^[+-]?(inf|Inf|INF|infinity|Infinity|INFINITY)\z"
 
 
 def exact_sum(c: str | Column) -> Column:
@@ -57,9 +57,9 @@ def null_missing_tokens(c: str | Column) -> Column:
 
 
 def is_whole_number(c: str | Column) -> Column:
-    """True when a text is digits with an optional ``.0`` suffix."""
+    """True when a text is digits with an optional ``.0`` suffix and fits a bigint."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.rlike(_WHOLE_NUMBER)
+    return col.rlike(_WHOLE_NUMBER) & F.regexp_replace(col, r"\.0$", "").try_cast("bigint").isNotNull()
 
 
 def whole_number(c: str | Column) -> Column:
@@ -86,8 +86,10 @@ def is_decimal_number(c: str | Column) -> Column:
 
 
 def is_infinite_text(c: str | Column) -> Column:
+    """True when a text says infinity or is a number too large for a double."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.rlike(_INFINITE)
+    too_large = is_decimal_number(col) & (F.abs(col.try_cast("double")) == F.lit(float("inf")))
+    return col.rlike(_INFINITE) | F.coalesce(too_large, F.lit(False))
 
 
 def finite_number(c: str | Column) -> Column:

@@ -75,11 +75,6 @@ def build_graph(rows: DataFrame, match: str = "product_id") -> PurchaseGraph:
     return PurchaseGraph(customer_nodes(clean), products, bought_edges(clean, products, match))
 
 
-# Largest number of distinct ids of an incoming batch that is sent to every
-# task to narrow a stored table before an anti-join (8-byte ids: about 32 MB).
-NARROWING_ID_LIMIT = 2_000_000
-
-
 def insert_absent(
     existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None, narrow_on: str | None = None
 ) -> DataFrame:
@@ -88,29 +83,17 @@ def insert_absent(
     This is the set to append for an insert-if-absent merge; existing rows are
     never changed. Keys are the whole row unless given.
 
-    ``narrow_on`` names a key column (such as ``transaction_id``) that a
-    matching stored row must share with an incoming row. When the batch has
-    at most ``NARROWING_ID_LIMIT`` distinct values of it (counted first, with
-    their range), the stored table is read only within that range and then
-    filtered by the broadcast values while it is scanned, so only stored rows
-    of the batch's ids are shuffled for the anti-join instead of the whole
-    stored table. Larger batches take the plain anti-join.
+    ``narrow_on`` names a key column (such as ``transaction_id``): the stored
+    table is then read only within the batch's range of it. Stored edge files
+    are sorted by transaction id, so the scan skips the others' row groups.
     """
     columns = existing.columns
     keys = keys or columns
     incoming = incoming.select(*columns).distinct()
     stored_keys = existing.select(*keys)
     if narrow_on is not None:
-        ids = incoming.select(narrow_on).distinct()
-        stats = ids.agg(F.count(F.lit(1)).alias("n"), F.min(narrow_on).alias("low"), F.max(narrow_on).alias("high")).first()
-        if stats["n"] == 0:
-            return incoming.limit(0)
-        if stats["n"] <= NARROWING_ID_LIMIT:
-            # The range filter reaches the Parquet scan, which skips row groups
-            # whose id range lies outside the batch's (stored edge files are
-            # sorted by transaction id); the broadcast semi join keeps the rest exact.
-            in_range = F.col(narrow_on).between(stats["low"], stats["high"])
-            stored_keys = stored_keys.where(in_range).join(F.broadcast(ids), narrow_on, "left_semi").select(*keys)
+        span = incoming.agg(F.min(narrow_on).alias("low"), F.max(narrow_on).alias("high")).first()
+        stored_keys = stored_keys.where(F.col(narrow_on).between(span["low"], span["high"]))
     return incoming.join(stored_keys, keys, "left_anti").select(*columns)
 
 
@@ -179,12 +162,15 @@ def purchases(graph: PurchaseGraph) -> DataFrame:
 
 def dangling_edges(graph: PurchaseGraph) -> DataFrame:
     """Edges whose customer node, product node or both are not stored."""
-    customers = graph.customers.select(*CUSTOMER_KEY).distinct().withColumn("_has_customer", F.lit(True))
-    products = graph.products.select(*PRODUCT_KEY).distinct().withColumn("_has_product", F.lit(True))
-    checked = graph.bought.join(customers, CUSTOMER_KEY, "left").join(products, PRODUCT_KEY, "left")
-    missing = (
-        F.when(F.col("_has_customer").isNull() & F.col("_has_product").isNull(), "both")
-        .when(F.col("_has_customer").isNull(), "customer")
-        .when(F.col("_has_product").isNull(), "product")
-    )
-    return checked.withColumn("missing", missing).where(F.col("missing").isNotNull()).select(*EDGE_COLUMNS, "missing")
+    customers, products = graph.customers.select(*CUSTOMER_KEY), graph.products.select(*PRODUCT_KEY)
+    edges = graph.bought.select(*EDGE_COLUMNS)
+    # Semi and anti joins on the plain node tables leave hot customers to skew-join splitting.
+    no_customer = edges.join(customers, CUSTOMER_KEY, "left_anti")
+    no_product = edges.join(products, PRODUCT_KEY, "left_anti")
+    parts = {
+        "both": no_customer.join(products, PRODUCT_KEY, "left_anti"),
+        "customer": no_customer.join(products, PRODUCT_KEY, "left_semi"),
+        "product": no_product.join(customers, CUSTOMER_KEY, "left_semi"),
+    }
+    marked = [part.select(*EDGE_COLUMNS, F.lit(name).alias("missing")) for name, part in parts.items()]
+    return marked[0].unionByName(marked[1]).unionByName(marked[2])

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tillgraph.operators.graph import match_purchases
+from tillgraph.operators.components import connected_components
+from tillgraph.operators.graph import edges_with_stored_product, with_stored_customer
 from tillgraph.session import checkpoint_folder, ship_package
 from tillgraph.sources.tables import PurchaseGraph
 
@@ -36,14 +37,12 @@ TILE = 2_048
 # Largest customers x products chunk matrix built at once (4M doubles, 32 MB).
 CHUNK_CELLS = 4_000_000
 CHECKPOINT_EVERY = 10
-# Up to this many product ids the product-rank system is solved exactly in one
-# task (a dense matrix of at most 2000 x 2000 doubles, 32 MB).
-LOCAL_SOLVE_MAX_PRODUCTS = 2_000
 
 
 def buyer_pairs(graph: PurchaseGraph) -> DataFrame:
     """Distinct (customer_id, product_id) pairs with the number of purchase edges between them."""
-    return match_purchases(graph).groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("weight"))
+    pairs = edges_with_stored_product(graph).groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("weight"))
+    return with_stored_customer(pairs, graph)
 
 
 def _block_products(
@@ -163,77 +162,34 @@ def _checkpointed(df: DataFrame, round_number: int) -> DataFrame:
     return df.persist()
 
 
-def customer_components(graph: PurchaseGraph, max_rounds: int = 200) -> DataFrame:
+def customer_components(graph: PurchaseGraph) -> DataFrame:
     """Connected communities of customers linked through the product ids they bought.
 
-    Min-label propagation over the bipartite graph: a product takes the
-    smallest label of its buyers, a customer the smallest label of its
-    products, until no product label changes. Labels start as customer ids,
-    so each component ends labelled with its smallest customer id.
+    Every buyer of a product is linked with its smallest buyer, which connects
+    the same customers as linking all of them; each community is named after
+    its smallest customer id.
     """
-    checkpoint_folder(graph.bought.sparkSession)
-    links = buyer_pairs(graph).select("customer_id", "product_id").persist()
-    product_labels = links.groupBy("product_id").agg(F.min("customer_id").alias("label"))
-    product_labels = _checkpointed(product_labels, 0)
-    customer_labels = None
-    for round_number in range(1, max_rounds + 1):
-        customer_labels = (
-            links.join(product_labels, "product_id").groupBy("customer_id").agg(F.min("label").alias("label"))
-        )
-        updated = (
-            links.join(customer_labels, "customer_id").groupBy("product_id").agg(F.min("label").alias("label"))
-        )
-        updated = _checkpointed(updated, round_number)
-        previous = product_labels.withColumnRenamed("label", "previous")
-        # A full count (not a first-row probe) computes and caches every
-        # partition of the new labels, so the old ones can be released.
-        changed = updated.join(previous, "product_id").where(F.col("label") != F.col("previous")).count()
-        product_labels.unpersist()
-        product_labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    customer_labels = (
-        links.join(product_labels, "product_id").groupBy("customer_id").agg(F.min("label").alias("component_id"))
-    )
-    sizes = customer_labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_customers"))
-    return customer_labels.join(sizes, "component_id").select("customer_id", "component_id", "component_customers")
-
-
-def _solve(pdf: pd.DataFrame, damping: float) -> pd.DataFrame:
-    base = pdf[pdf["kind"] == 1]
-    products = np.sort(base["a"].to_numpy())
-    index = {p: i for i, p in enumerate(products)}
-    rhs = np.zeros(len(products))
-    rhs[[index[p] for p in base["a"]]] = base["value"].to_numpy()
-    matrix = np.zeros((len(products), len(products)))
-    steps = pdf[pdf["kind"] == 0]
-    matrix[[index[p] for p in steps["b"]], [index[p] for p in steps["a"]]] = steps["value"].to_numpy()
-    ranks = np.linalg.solve(np.eye(len(products)) - damping * damping * matrix, rhs)
-    return pd.DataFrame({"product_id": products, "rank": ranks})
-
-
-def _solve_product_ranks(two_step: DataFrame, base: DataFrame, damping: float) -> DataFrame:
-    """Product ranks from the exact solution of (I - d²Mᵀ) r = base, in one task.
-
-    Used only when the number of product ids is at most
-    ``LOCAL_SOLVE_MAX_PRODUCTS``, which bounds the matrix the task holds.
-    """
-    ship_package(two_step.sparkSession)
-    entries = two_step.select("a", "b", "value", F.lit(0).alias("kind")).unionByName(
-        base.select(F.col("product_id").alias("a"), F.lit(None).cast("long").alias("b"), F.col("base").alias("value"), F.lit(1).alias("kind"))
+    bought = buyer_pairs(graph).select("customer_id", "product_id")
+    first = bought.groupBy("product_id").agg(F.min("customer_id").alias("b"))
+    groups = connected_components(bought.join(first, "product_id").select(F.col("customer_id").alias("a"), "b"))
+    labels = (
+        bought.select("customer_id")
+        .distinct()
+        .join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("component_id"))
     )
-    schema = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("rank", T.DoubleType())])
-    return entries.groupBy(F.lit(0).alias("_all")).applyInPandas(lambda pdf: _solve(pdf, damping), schema)
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_customers"))
+    return labels.join(sizes, "component_id").select("customer_id", "component_id", "component_customers")
 
 
 def _iterate_product_ranks(
-    two_step: DataFrame, base: DataFrame, damping: float, nodes: int, tolerance: float, max_rounds: int
+    two_step: DataFrame, base: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
     """Product ranks by distributed power iteration on the two-step matrix."""
-    ranks = base.select("product_id", F.lit(1.0 / nodes).alias("rank")).checkpoint(eager=True)
-    for round_number in range(1, max_rounds + 1):
+    ranks = base.select("product_id", (F.col("base") / (1 - damping * damping)).alias("rank")).checkpoint(eager=True)
+    round_number = 0
+    while True:
+        round_number += 1
         flowed = (
             two_step.join(ranks.select(F.col("product_id").alias("a"), "rank"), "a")
             .groupBy(F.col("b").alias("product_id"))
@@ -250,18 +206,15 @@ def _iterate_product_ranks(
         ranks = updated
         if moved is None or moved < tolerance:
             return ranks
-    raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
 
 
-def pagerank(graph: PurchaseGraph, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+def pagerank(graph: PurchaseGraph, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """PageRank of customers and product ids in the undirected, purchase-weighted graph.
 
     Customers only link to products and back, so two steps of the walk from
     product to product form a product-by-product matrix M (a block matrix
-    product over customers). Product ranks solve (I - d²Mᵀ) r = base: exactly
-    in one task while the number of product ids is small enough to hold M,
-    otherwise by distributed power iteration, which converges at damping² per
-    round. Customer ranks then follow in one distributed step.
+    product over customers). Product ranks solve (I - d²Mᵀ) r = base by power
+    iteration, which gains a factor of damping² per round and thus always ends. Customer ranks then follow in one distributed step.
     Rounds stop when no product rank moves by more than ``tolerance``
     relative to its value; the remaining error is then below
     tolerance × damping² / (1 - damping²), about 2.6 × tolerance.
@@ -293,10 +246,7 @@ def pagerank(graph: PurchaseGraph, damping: float = 0.85, tolerance: float = 1e-
         "product_id", (F.lit(teleport) + F.lit(damping * teleport) * F.col("reach")).alias("base")
     ).checkpoint(eager=True)
 
-    if counts["p"] <= LOCAL_SOLVE_MAX_PRODUCTS:
-        ranks = _solve_product_ranks(two_step, base, damping)
-    else:
-        ranks = _iterate_product_ranks(two_step, base, damping, nodes, tolerance, max_rounds)
+    ranks = _iterate_product_ranks(two_step, base, damping, tolerance)
     customer_ranks = (
         steps.join(ranks, "product_id")
         .groupBy("customer_id")

@@ -170,10 +170,13 @@ def cohort_retention(graph: PurchaseGraph) -> DataFrame:
     join and groupings work on at most one row per customer and month.
     """
     months = (
-        match_purchases(graph)
-        .select("customer_id", month_of("transaction_date").alias("month"))
-        .where(F.col("month").isNotNull())
-        .distinct()
+        with_stored_customer(
+            edges_with_stored_product(graph)
+            .select("customer_id", month_of("transaction_date").alias("month"))
+            .where(F.col("month").isNotNull())
+            .distinct(),
+            graph,
+        )
         .withColumn(
             "month_index",
             F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int"),
@@ -231,12 +234,6 @@ def purchase_reports(graph: PurchaseGraph, show: bool = True, out: Callable[[str
     return reports
 
 
-def ranked_within(df: DataFrame, partition: list[str], order: list, k: int, rank_name: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each partition group in ``order``, numbered from 1."""
-    window = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(rank_name, F.row_number().over(window)).where(F.col(rank_name) <= k)
-
-
 # ---------------------------------------------------------------- further reports
 
 

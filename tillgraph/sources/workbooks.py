@@ -25,6 +25,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -272,16 +273,14 @@ def _decode(
                     else:
                         values = [cell_text(v) for v in values]
                     chunk.append([path, row_number, *values, None])
-                    if len(chunk) >= ROW_BATCH:
-                        yield pd.DataFrame(chunk, columns=out_columns)
-                        chunk = []
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError) as problem:
+            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError, KeyError, ET.ParseError, ValueError, IndexError) as problem:
                 message = f"{path}: {type(problem).__name__}: {problem}"
                 if on_error == "fail":
                     raise WorkbookError(message) from problem
                 chunk = [[path, None, *([None] * len(columns)), message]]
-            if chunk:
-                yield pd.DataFrame(chunk, columns=out_columns)
+            # Rows go out only once the whole sheet is read: a broken workbook gives none.
+            for at in range(0, len(chunk), ROW_BATCH):
+                yield pd.DataFrame(chunk[at : at + ROW_BATCH], columns=out_columns)
 
 
 def _schema(columns: list[str], typed: bool) -> T.StructType:
