@@ -26,6 +26,7 @@ from tillgraph.session import ship_package
 MARK = "▁"
 _UNIGRAM, _NORMAL, _UNKNOWN, _BYTE = 1, 1, 2, 6
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+_BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 _MOST_WORDS = 600_000
 
 
@@ -105,8 +106,15 @@ class PieceCodec:
         self.words.normalizer = normalizers.Sequence([])
         self.by_word = not any(MARK in piece.lstrip(MARK) for piece in self.words.get_vocab())
         self.known: dict[str, bytes] = {}
+        self.marked = self.normalizer.normalize_str("x").startswith(MARK)
+        self.spelled = [self._spelled(i) for i in range(self.tokenizer.get_vocab_size())]
         self._verify(model)
 
+    def _spelled(self, piece_id: int) -> bytes:
+        piece = self.tokenizer.id_to_token(piece_id)
+        byte = _BYTE_PIECE.fullmatch(piece)
+        return bytes.fromhex(byte[1]) if byte else piece.replace(MARK, " ").encode()
+
     def _verify(self, model: bytes) -> None:
         """Compare with the sentencepiece library on texts made of the model's own pieces."""
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -116,9 +124,16 @@ class PieceCodec:
             if ids.tolist() != own.encode(text):
                 raise ValueError(f"the rebuilt model encodes {text[:80]!r} differently")
 
+    def normalized(self, texts: list[str | None]) -> list[str]:
+        """Each text as the model sees it, blanks marked; null counts as empty."""
+        return [self.normalizer.normalize_str(text) if text else "" for text in texts]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; null counts as empty and has none."""
-        texts = [self.normalizer.normalize_str(text) if text else "" for text in texts]
+        return self.encode_normalized(self.normalized(texts))
+
+    def encode_normalized(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts that :meth:`normalized` gave."""
         split = [_WORD.findall(text) if self.by_word else [text] for text in texts]
         new = list({word for words in split for word in words if word not in self.known})
         if len(self.known) + len(new) > _MOST_WORDS:
@@ -131,7 +146,15 @@ class PieceCodec:
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The text of each sequence of ids."""
-        return self.tokenizer.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
+        return [self._decoded(own.tolist()) for own in ids]
+
+    def _decoded(self, ids: list[int]) -> str:
+        try:
+            text = b"".join(map(self.spelled.__getitem__, ids)).decode()
+        except UnicodeDecodeError:
+            # Byte pieces that form no character: the library replaces them.
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return text[1:] if self.marked and text.startswith(" ") else text
 
 
 _OPEN: dict[bytes, PieceCodec] = {}
@@ -154,8 +177,9 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
                 texts = part.column(1).to_pylist()
-                ids = codec.encode(texts)
-                plain = [codec.normalizer.normalize_str(t).replace(MARK, " ") if t else "" for t in texts]
+                marked = codec.normalized(texts)
+                ids = codec.encode_normalized(marked)
+                plain = [text.replace(MARK, " ") for text in marked]
                 same = [a == b or " " + a == b for a, b in zip(codec.decode(ids), plain, strict=True)]
                 ends = np.cumsum([0, *map(len, ids)])
                 values = pa.array(np.concatenate(ids).astype(np.int32))
