@@ -12,6 +12,7 @@ TABLES = [
     "bought_edges",
     "csv_files",
     "workbook_files",
+    "sale_stores",
 ]
 
 

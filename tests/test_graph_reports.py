@@ -16,6 +16,7 @@ CASES = [
     (jobs.spend_by_variant, jobs.SPEND_BY_VARIANT_SQL, False),
     (jobs.spend_by_status_channel, jobs.SPEND_BY_STATUS_CHANNEL_SQL, False),
     (jobs.monthly_spend, jobs.MONTHLY_SPEND_SQL, False),
+    (jobs.spend_by_store_month, jobs.SPEND_BY_STORE_MONTH_SQL, False),
     (jobs.customer_product_matrix, jobs.CUSTOMER_PRODUCT_MATRIX_SQL, False),
     (jobs.customer_rfm, jobs.CUSTOMER_RFM_SQL, False),
     (jobs.cohort_retention, jobs.COHORT_RETENTION_SQL, False),

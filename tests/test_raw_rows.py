@@ -6,6 +6,7 @@ from tillgraph.plans import raw_rows as jobs
 
 CASES = [
     (jobs.clean_rows, jobs.CLEAN_ROWS_SQL, False),
+    (jobs.current_sales, jobs.CURRENT_SALES_SQL, False),
     (jobs.fill_cost, jobs.FILL_COST_SQL, False),
     (jobs.fill_online_order, jobs.FILL_ONLINE_ORDER_SQL, False),
     (jobs.fill_text, jobs.FILL_TEXT_SQL, False),

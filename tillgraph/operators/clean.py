@@ -53,6 +53,22 @@ def clean_rows(df: DataFrame) -> DataFrame:
     return fill_all(df.select(*LOADER_COLUMNS)).select(*LOADER_COLUMNS)
 
 
+def current_sales(df: DataFrame) -> DataFrame:
+    """The latest-loaded version of every sale after the fills, and when it arrived.
+
+    Of different versions loaded at the same time the greatest is kept,
+    compared column by column.
+    """
+    others = [name for name in LOADER_COLUMNS if name != "transaction_id"]
+    latest = F.max(F.struct("loaded_at", *others)).alias("latest")
+    return (
+        fill_all(df)
+        .groupBy("transaction_id")
+        .agg(latest)
+        .select("transaction_id", *[F.col(f"latest.{name}") for name in others], F.col("latest.loaded_at").alias("last_loaded_at"))
+    )
+
+
 def validation_problems(rows: DataFrame) -> DataFrame:
     """One row per (column, reason) that makes typed raw rows unloadable, with counts.
 

@@ -128,6 +128,26 @@ def monthly_spend(graph: PurchaseGraph) -> DataFrame:
     )
 
 
+def spend_by_store_month(graph: PurchaseGraph, sale_stores: DataFrame) -> DataFrame:
+    """Purchases, buyers and spend per selling store and month.
+
+    ``sale_stores`` gives each sale's store. Sales it does not list, or lists
+    without a store, form the null store, so the stores add up to all purchases.
+    """
+    # One row per sale, so that a repeated listing doubles no purchase.
+    stores = sale_stores.groupBy("transaction_id").agg(F.max("store_id").alias("store_id"))
+    return (
+        match_purchases(graph)
+        .join(stores, "transaction_id", "left")
+        .groupBy("store_id", month_of("transaction_date", prefix=True).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("purchase_count"),
+            F.countDistinct("customer_id").alias("customer_count"),
+            exact_sum("standard_cost").alias("total_spent"),
+        )
+    )
+
+
 def customer_product_matrix(graph: PurchaseGraph) -> DataFrame:
     """Purchases, distinct sales and spend per (customer, product id)."""
     per_pair = edges_with_stored_product(graph).groupBy("customer_id", "product_id").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgraph.operators import graph as graph_ops
 from tillgraph.operators import reports
-from tillgraph.sources.tables import PurchaseGraph, read_stored_graph
+from tillgraph.sources.tables import PurchaseGraph, read_stored_graph, read_table
 
 # Purchases: stored edges whose customer and full product key are stored nodes.
 PURCHASES_SQL = """
@@ -78,6 +78,19 @@ SELECT order_status, online_order, COUNT(*) AS purchase_count,
 FROM purchases GROUP BY order_status, online_order
 """
 
+SPEND_BY_STORE_MONTH_SQL = _WITH_PURCHASES + """
+SELECT store_id,
+       CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d') IS NOT NULL
+            THEN substr(transaction_date, 1, 7) END AS month,
+       COUNT(*) AS purchase_count,
+       COUNT(DISTINCT customer_id) AS customer_count,
+       CAST(SUM(CAST(standard_cost AS DECIMAL(18,6))) AS DOUBLE) AS total_spent
+FROM purchases LEFT JOIN (SELECT transaction_id, MAX(store_id) AS store_id FROM sale_stores GROUP BY 1) s
+     USING (transaction_id)
+GROUP BY 1, 2
+"""
+
 MONTHLY_SPEND_SQL = _WITH_PURCHASES + """
 SELECT CASE WHEN regexp_full_match(substr(transaction_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
              AND try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d') IS NOT NULL
@@ -269,6 +282,11 @@ def monthly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_spend(read_stored_graph(spark, base_dir))
 
 
+def spend_by_store_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases, buyers and spend per selling store and month; reads ``sale_stores`` too."""
+    return reports.spend_by_store_month(read_stored_graph(spark, base_dir), read_table(spark, base_dir, "sale_stores"))
+
+
 def customer_product_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases and spend per customer and product id."""
     return reports.customer_product_matrix(read_stored_graph(spark, base_dir))

@@ -32,6 +32,15 @@ SELECT transaction_id, product_id, customer_id, transaction_date, online_order,
 FROM ({FILLED_ROWS_SQL}) f
 """
 
+CURRENT_SALES_SQL = f"""
+SELECT transaction_id, product_id, customer_id, transaction_date, online_order, order_status,
+       brand, product_line, list_price, standard_cost, loaded_at AS last_loaded_at
+FROM ({FILLED_ROWS_SQL}) f
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC NULLS LAST,
+  product_id DESC NULLS LAST, customer_id DESC NULLS LAST, transaction_date DESC, online_order DESC,
+  order_status DESC, brand DESC, product_line DESC, list_price DESC NULLS LAST, standard_cost DESC) = 1
+"""
+
 FILL_COST_SQL = """
 SELECT * REPLACE (CASE WHEN standard_cost IS NULL OR isnan(standard_cost) THEN 0.0 ELSE standard_cost END
                   AS standard_cost)
@@ -194,6 +203,11 @@ def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_ops.clean_rows(read_purchase_rows(spark, base_dir))
 
 
+def current_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest-loaded version of every sale, so that corrections replace what came before."""
+    return clean_ops.current_sales(read_purchase_rows(spark, base_dir))
+
+
 def fill_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rows with a missing or NaN cost set to 0.0."""
     return clean_ops.fill_cost(read_purchase_rows(spark, base_dir))
