@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillgraph.llm.memory import release_freed_memory, released
 from tillgraph.session import ship_package
 
 GRAM = 4
@@ -143,7 +144,7 @@ def fit(labelled: DataFrame, per_language: int = 1000, least_share: float = 0.01
     chosen = rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 parts = [hashes for hashes, _ in _pieces([text])]
                 own = np.unique(np.concatenate(parts)) if parts else np.empty(0, dtype=np.uint64)
@@ -169,6 +170,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def predicted(texts):
         import pandas as pd
 
+        release_freed_memory()
         names, scores = [], []
         for at in range(0, len(texts), 256):
             own = held.value.predict(texts.iloc[at : at + 256].tolist())

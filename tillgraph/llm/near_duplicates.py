@@ -26,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillgraph.llm.memory import released
 from tillgraph.llm.shingles import mixed, shingle_set
 from tillgraph.operators.components import connected_components
 from tillgraph.session import new_work_folder, ship_package
 
 BANDS, ROWS = 32, 5
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
-_AT_ONCE = 16
+# Shingles signed at once: bounds memory however long a text is, and fits a processor cache.
+_AT_ONCE = 2048
 _BLOCK_MEMBERS = 500
 
 
@@ -46,13 +48,12 @@ def _second_permutation(x: np.ndarray) -> np.ndarray:
 def signature(shingles: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarray:
     """Circulant MinHash of a non-empty set of 64-bit hashes."""
     scattered = (shingles >> np.uint64(32)).astype(np.uint32)
-    shifts = np.arange(coordinates, dtype=np.uint32)
-    return np.concatenate(
-        [
-            _second_permutation(scattered - shifts[at : at + _AT_ONCE, None]).min(axis=1)
-            for at in range(0, coordinates, _AT_ONCE)
-        ]
-    )
+    shifts = np.arange(coordinates, dtype=np.uint32)[:, None]
+    least = np.full(coordinates, 0xFFFFFFFF, dtype=np.uint32)
+    for at in range(0, len(scattered), _AT_ONCE):
+        reached = _second_permutation(scattered[at : at + _AT_ONCE] - shifts)
+        np.minimum(least, reached.min(axis=1), out=least)
+    return least
 
 
 def sketch(coordinates: np.ndarray) -> np.ndarray:
@@ -81,7 +82,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 sizes, ids, bands, sketches = [], [], [], []
@@ -133,7 +134,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 a, b = [], []
@@ -214,7 +215,7 @@ def _linked_in_blocks(members: DataFrame, texts: DataFrame, percent: int) -> Dat
                 [pa.array([docs[pair[side]] for pair in pairs], pa.int64()) for side in (0, 1)], names=["a", "b"]
             )
 
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 for *key, doc, group, text in zip(*(c.to_pylist() for c in part.columns), strict=True):

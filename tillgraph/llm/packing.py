@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillgraph.llm.memory import released
 from tillgraph.llm.word_ids import word_ids
 from tillgraph.session import new_work_folder, ship_package
 
@@ -43,7 +44,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(vocabulary)
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(at, _ROWS)
                 rows = []
@@ -126,7 +127,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     runs = best_fit_runs(counts, capacity)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             if not batch.num_rows:
                 continue
             row = batch.column("_row").to_numpy()

@@ -16,6 +16,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillgraph.llm.memory import released
 from tillgraph.session import ship_package
 
 KINDS = ["assign", "access", "hex", "github", "npm"]
@@ -107,7 +108,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 found = [find_secrets(text) for text in part.column(1).to_pylist()]

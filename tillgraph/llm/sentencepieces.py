@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
+from tillgraph.llm.memory import released
 from tillgraph.session import ship_package
 
 MARK = "▁"
@@ -173,7 +174,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         if held.value not in _OPEN:
             _OPEN[held.value] = PieceCodec(held.value)
         codec = _OPEN[held.value]
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
                 texts = part.column(1).to_pylist()

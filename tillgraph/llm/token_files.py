@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillgraph.llm.memory import released
 from tillgraph.llm.word_ids import word_ids
 from tillgraph.session import ship_package
 
@@ -173,7 +174,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str) -> None:
                 [pa.array([row[name]], kind) for name, kind in _SECTION_FIELDS], names=[n for n, _ in _SECTION_FIELDS]
             )
 
-        for batch in batches:
+        for batch in released(batches):
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
@@ -196,7 +197,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 ids = decode_blocks(row).astype("<u4").tobytes()

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillgraph.llm.memory import released
 from tillgraph.llm.vectors import matrix, usable
 from tillgraph.operators.components import connected_components
 from tillgraph.session import new_work_folder, ship_package
@@ -96,7 +97,7 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     reach = float(np.sqrt(2 - 2 * least))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             if not batch.num_rows:
                 continue
             home, copied = cells(_unit(matrix(batch.column("embedding"))), pivots, reach)
