@@ -178,4 +178,6 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             scores += own[1]
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.withColumn("_found", predicted("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
+    # Declared so that Spark runs it once a row, also where a filter on its result follows.
+    once = predicted.asNondeterministic()
+    return docs.withColumn("_found", once("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
