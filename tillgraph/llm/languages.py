@@ -23,7 +23,8 @@ from tillgraph.session import ship_package
 
 GRAM = 4
 UNKNOWN = "und"
-_SLICE_CHARS = 1 << 20
+# Characters looked at together: bounds memory however long a text is.
+_SLICE_CHARS = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD: list[np.ndarray] = []
 
