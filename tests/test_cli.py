@@ -1,4 +1,16 @@
+import pytest
+
 from tillgraph.cli import jobs, main
+from tillgraph.operators.clean import LoadValidationError
+from tillgraph.sources.graph_store import GraphStore
+
+# Made-up sales for the test; the last one has no customer.
+HEADER = (
+    "transaction_id,product_id,customer_id,transaction_date,online_order,order_status,"
+    "brand,product_line,list_price,standard_cost\n"
+)
+SALES = "1,7,5,2017-01-02,True,Approved,Solex,Road,10.5,4\n2,7,6,2017-01-03,,Approved,Solex,Road,10.5,\n"
+INVALID = "3,7,,2017-01-04,True,Approved,Solex,Road,10.5,4\n"
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -14,3 +26,34 @@ def test_run_writes_output(spark, sf001, tmp_path):
     target = str(tmp_path / "out")
     main(["run", "top_products", "--data", sf001, "--output", target])
     assert spark.read.parquet(target).count() == 20
+
+
+def test_loading_exports_twice_leaves_the_same_graph(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "sales.csv").write_text(HEADER + SALES)
+    graph = str(tmp_path / "graph")
+    for _ in range(2):
+        main(["load", "--graph", graph, "--exports", str(tmp_path / "landing")])
+        edges = GraphStore(spark, graph).read_table("bought").orderBy("transaction_id").collect()
+        assert [(e["transaction_id"], e["customer_id"], e["online_order"], e["standard_cost"]) for e in edges] == [
+            (1, 5, True, 4.0),
+            (2, 6, False, 0.0),
+        ]
+
+
+def test_an_invalid_export_stops_the_load_unless_it_is_quarantined(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "sales.csv").write_text(HEADER + SALES + INVALID)
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    load = ["load", "--graph", store.path, "--exports", str(tmp_path / "landing")]
+    with pytest.raises(LoadValidationError):
+        main(load)
+    assert not store.has_table("customers")
+    main([*load, "--quarantine", str(tmp_path / "quarantine")])
+    assert store.read_table("bought").count() == 2
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
+def test_loading_rows_of_a_data_folder(spark, sf001, tmp_path):
+    main(["load", "--graph", str(tmp_path / "graph"), "--data", sf001, "--match", "variant"])
+    assert GraphStore(spark, str(tmp_path / "graph")).read_table("bought").count() > 0

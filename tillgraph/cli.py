@@ -1,8 +1,9 @@
-"""Command line: list the jobs or run one over a data folder.
+"""Command line: list the jobs, run one over a data folder, or load sales into a lasting graph.
 
     python -m tillgraph list
     python -m tillgraph run total_spent --data /data/retail --show 20
     python -m tillgraph run graph_incremental_load --data /data/retail --output /out/edges
+    python -m tillgraph load --graph /graphs/retail --exports /landing/2017-05
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ import inspect
 from collections.abc import Callable
 
 from tillgraph.plans import analytics, files, graph_reports, loads, raw_rows
+from tillgraph.sources.csv_exports import raw_records, read_export_files
+from tillgraph.sources.graph_store import GraphStore
+from tillgraph.sources.tables import read_purchase_rows
 
 JOB_MODULES = [graph_reports, raw_rows, loads, files, analytics]
 
@@ -28,6 +32,22 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
+def load_graph(args: argparse.Namespace) -> None:
+    """Merge rows or exports into the graph folder; loading the same sales again changes nothing."""
+    from tillgraph.session import build_session
+
+    spark = build_session(master=args.master, app_name="tillgraph-load")
+    store = GraphStore(spark, args.graph)
+    if args.data:
+        loads.load_batch(store, read_purchase_rows(spark, args.data), match=args.match)
+        return
+    records = raw_records(read_export_files(spark, args.exports))
+    if args.quarantine:
+        files.quarantine_load(store, records, args.quarantine, match=args.match)
+    else:
+        files.load_exports(store, records, match=args.match)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillgraph", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -38,7 +58,20 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master", default=None, help="Spark master; default: the submitting environment's")
     run.add_argument("--output", default=None, help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    load = commands.add_parser("load", help="merge sales into the graph kept in a folder")
+    load.add_argument("--graph", required=True, help="folder of the graph; made by the first load")
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="data folder whose purchase_rows are loaded")
+    source.add_argument("--exports", help="folder of CSV exports to load")
+    load.add_argument("--quarantine", help="with --exports: write invalid fields here and load the other records")
+    load.add_argument("--match", choices=["product_id", "variant"], default="product_id")
+    load.add_argument("--master", default=None, help="Spark master; default: the submitting environment's")
     args = parser.parse_args(argv)
+    if args.command == "load":
+        if args.quarantine and not args.exports:
+            parser.error("--quarantine needs --exports")
+        load_graph(args)
+        return
 
     available = jobs()
     if args.command == "list":

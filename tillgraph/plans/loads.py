@@ -135,6 +135,13 @@ def copy_graph(spark: SparkSession, graph: PurchaseGraph, purpose: str, as_sets:
     return store
 
 
+def _copy_table(spark: SparkSession, base_dir: str, table: str, purpose: str) -> GraphStore:
+    """A fresh store that holds one table of the stored graph as a set; the others are never read."""
+    store = GraphStore(spark, new_work_folder(spark, purpose))
+    store.write_table(table, getattr(read_stored_graph(spark, base_dir), table), as_sets=True)
+    return store
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -172,8 +179,7 @@ def incremental_load_delta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_customer_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the absent customers of the raw rows to a copy of the stored customer table."""
-    stored = read_stored_graph(spark, base_dir)
-    store = copy_graph(spark, stored, "merge-customers")
+    store = _copy_table(spark, base_dir, "customers", "merge-customers")
     rows = clean_rows(read_purchase_rows(spark, base_dir))
     store.append("customers", graph_ops.insert_absent(store.read_table("customers"), graph_ops.customer_nodes(rows)))
     return store.read_table("customers")
@@ -181,8 +187,7 @@ def merge_customer_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_product_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the absent variants of the raw rows to a copy of the stored product table."""
-    stored = read_stored_graph(spark, base_dir)
-    store = copy_graph(spark, stored, "merge-products")
+    store = _copy_table(spark, base_dir, "products", "merge-products")
     rows = clean_rows(read_purchase_rows(spark, base_dir))
     store.append("products", graph_ops.insert_absent(store.read_table("products"), graph_ops.product_nodes(rows)))
     return store.read_table("products")
@@ -190,8 +195,7 @@ def merge_product_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_bought_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the absent one-variant edges of the raw rows to a copy of the stored edges."""
-    stored = read_stored_graph(spark, base_dir)
-    store = copy_graph(spark, stored, "merge-edges")
+    store = _copy_table(spark, base_dir, "bought", "merge-edges")
     incoming = graph_ops.bought_edges(clean_rows(read_purchase_rows(spark, base_dir)), None, match="variant")
     store.append("bought", graph_ops.insert_absent(store.read_table("bought"), incoming, narrow_on="transaction_id"))
     return store.read_table("bought")

@@ -70,10 +70,13 @@ class GraphStore:
         the same stored tables. With ``as_sets`` repeated rows are stored once,
         which is what a graph whose rows are their own keys holds.
         """
-        for table, df in (("customers", graph.customers), ("products", graph.products), ("bought", graph.bought)):
-            schema = TABLES[table][1]
-            rows = df.select(*[f.name for f in schema.fields])
-            if as_sets:
-                rows = rows.distinct()
-            _sorted(table, rows).write.mode("overwrite").parquet(self.table_path(table))
+        for table in TABLES:
+            self.write_table(table, getattr(graph, table), as_sets)
+
+    def write_table(self, table: str, rows: DataFrame, as_sets: bool = False) -> None:
+        """Store one table, replacing its earlier contents; see :meth:`write`."""
+        rows = rows.select(*[f.name for f in TABLES[table][1].fields])
+        if as_sets:
+            rows = rows.distinct()
+        _sorted(table, rows).write.mode("overwrite").parquet(self.table_path(table))
 
