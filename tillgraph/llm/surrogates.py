@@ -92,6 +92,13 @@ def _pick(choices: list[str], stream: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), number % len(choices) + 1)
 
 
+def _syllables(script: str, stream: Column, number: Column) -> Column:
+    """That many syllables of a script, one for each hexadecimal digit behind the first four."""
+    own = F.array(*map(F.lit, SYLLABLES[script]))
+    picked = F.transform(_characters(stream), lambda c: F.element_at(own, F.conv(c, 16, 10).cast("int") % len(SYLLABLES[script]) + 1))
+    return F.array_join(F.slice(picked, 5, number), "")
+
+
 def _drawn(key: str, kind: Column, value: Column, turn: Column) -> Column:
     """The surrogate of a canonical value at the given draw."""
     stream = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, turn.cast("string")), 256)
@@ -103,8 +110,8 @@ def _drawn(key: str, kind: Column, value: Column, turn: Column) -> Column:
     letters = F.translate(stream, "0123456789", "ghijklmnop")
     name = F.lit(None).cast("string")
     for group, titles in TITLES.items():
-        script = SYLLABLES[group.split()[1]]
-        surname = F.initcap(F.concat(*(_pick(script, stream, at) for at in (5, 9, 13, 17))))
+        # A syllable more with each draw: there are always more surnames than values waiting for one.
+        surname = F.initcap(_syllables(group.split()[1], stream, turn + 4))
         title = F.regexp_extract(value, r"^\S+", 0)
         own = F.concat_ws(" ", title, _pick(GIVEN[group], stream, 1), surname)
         name = F.when(value.rlike(rf"^(?:{'|'.join(titles)})\.? "), own).otherwise(name)
