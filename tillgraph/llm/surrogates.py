@@ -3,10 +3,12 @@
 Found: e-mail and IPv4 addresses, telephone and payment card numbers, social
 security numbers, and names behind a form of address. Every distinct value gets
 a surrogate of its own kind derived from a secret key: digits for digits in the
-same format, a valid check digit for a card, a name of the same gender and
-script. The same value, however formatted, has the same surrogate everywhere;
-different values never share one, nor does a surrogate equal a value that the
-texts really contain: clashing values draw again.
+same format, a valid check digit for a card. A name is replaced word by word, a
+given name by one of the same gender, and so are all other mentions of its words
+in the same document: full name, surname and given name still belong together.
+The same value, however formatted, has the same surrogate everywhere; different
+values never share one, nor does a surrogate equal a value that the texts really
+contain: clashing values draw again.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 from tillgraph.session import new_work_folder
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-# Forms of address with the gender and script of the name that follows.
+# Forms of address by the gender that they tell. "Don" is missing: it is a given name too.
 TITLES = {
-    "male latin": ["Mr", "Herr", "Monsieur", "Señor"],
-    "female latin": ["Mrs", "Ms", "Frau", "Madame", "Señora"],
-    "male cyrillic": ["Господин"],
-    "female cyrillic": ["Госпожа"],
+    "male": ["Mr", "Mister", "Sir", "Herrn?", "Monsieur", r"M(?=\.)", "Señor", "Sr", "Господин", "Г-н"],
+    "female": [
+        *("Mrs", "Ms", "Miss", "Madam", "Frau", "Fräulein", "Madame", "Mme", "Mademoiselle", "Mlle"),
+        *("Señora", "Sra", "Señorita", "Srta", "Doña", "Doctora", "Dra", "Profesora", "Profa", "Госпожа", "Г-жа"),
+    ],
+    "either": ["Dr", "Prof", "Professor", "Doctor", "Doktor", "Docteur", "Professeur", "Profesor", "Доктор", "Профессор"],
 }
 # Given names to draw surrogates from.
 GIVEN = {
@@ -36,8 +40,13 @@ SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "la", "me", "ni", "ro", "sa", "te", "va", "wi", "do", "ke", "lu", "mo"],
     "cyrillic": ["ба", "де", "фи", "го", "ла", "ме", "ни", "ро", "са", "те", "ва", "ви", "до", "ке", "лу", "мо"],
 }
-_NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}"
-PATTERN = "|".join(
+_TITLE = "|".join(title for own in TITLES.values() for title in own)
+_TITLED = rf"(?:(?:{_TITLE})(?:\.[ \u00a0]?|[ \u00a0]))+"
+# A word of a name, such as Berg, O'Brien or McDonald, and what may stand before it.
+_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
+_BEFORE = r"(?:(?:von|van|der|den|de|del|la|las|los|du|zu|di|da)[ \u00a0]){0,3}"
+_NAME = rf"(?:\p{{Lu}}\.[ \u00a0]?){{0,3}}{_BEFORE}{_WORD}(?:[ \u00a0-]{_BEFORE}{_WORD}){{0,2}}"
+NUMBERS = "|".join(
     [
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
         r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
@@ -46,9 +55,9 @@ PATTERN = "|".join(
         r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
         rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
         r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
-        rf"(?<!\w)(?:{'|'.join(t for own in TITLES.values() for t in own)})\.? {_NAME}",
     ]
 )
+PATTERN = rf"{NUMBERS}|(?<![\p{{L}}\p{{N}}_]){_TITLED}{_NAME}"
 KINDS = ["email", "phone", "card", "ssn", "ip", "name"]
 
 
@@ -84,7 +93,7 @@ def _kind(value: Column) -> Column:
 
 def _canonical(kind: Column, value: Column) -> Column:
     """What all spellings of one value have in common."""
-    return F.when(kind.isin("phone", "card", "ssn"), _digits(value)).when(kind == "email", F.lower(value)).otherwise(value)
+    return F.when(kind.isin("phone", "card", "ssn"), _digits(value)).when(kind.isin("email", "name"), F.lower(value)).otherwise(value)
 
 
 def _pick(choices: list[str], stream: Column, at: int) -> Column:
@@ -108,13 +117,13 @@ def _drawn(key: str, kind: Column, value: Column, turn: Column) -> Column:
     check = (10 - _luhn(F.concat(card, F.lit("0"))) % 10) % 10
     octets = [(F.conv(F.substr(stream, F.lit(i), F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string") for i in (1, 5, 9, 13)]
     letters = F.translate(stream, "0123456789", "ghijklmnop")
+    # A syllable more with each draw: there are always more names than values waiting for one.
     name = F.lit(None).cast("string")
-    for group, titles in TITLES.items():
-        # A syllable more with each draw: there are always more surnames than values waiting for one.
-        surname = F.initcap(_syllables(group.split()[1], stream, turn + 4))
-        title = F.regexp_extract(value, r"^\S+", 0)
-        own = F.concat_ws(" ", title, _pick(GIVEN[group], stream, 1), surname)
-        name = F.when(value.rlike(rf"^(?:{'|'.join(titles)})\.? "), own).otherwise(name)
+    for script in SYLLABLES:
+        name = F.when(value.startswith(f"surname {script} "), F.initcap(_syllables(script, stream, turn + 4))).otherwise(name)
+    for group, given in GIVEN.items():
+        own = F.concat(_pick(given, stream, 1), _syllables(group.split()[1], stream, turn))
+        name = F.when(value.startswith(f"{group} "), own).otherwise(name)
     return (
         # A number keeps its first digit: country code or issuer.
         F.when(kind.isin("phone", "ssn"), F.concat(F.substr(value, F.lit(1), F.lit(1)), F.substr(digits, F.lit(1), size - 1)))
@@ -133,16 +142,21 @@ def _formatted(kind: Column, value: Column, surrogate: Column) -> Column:
 
 
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
-    """A surrogate for every distinct (kind, value), all different and none of them a real value."""
+    """A surrogate for every distinct (kind, value), all different and none of them a real value.
+
+    The value of a name is one word of it behind what it is: "surname latin berg", "female latin anna".
+    """
     spark = values.sparkSession
     folder = new_work_folder(spark, "surrogates")
     values.select("kind", "value").distinct().write.parquet(f"{folder}/values")
     values = spark.read.parquet(f"{folder}/values")
+    word = F.regexp_extract("value", r"\S+$", 0)
+    real = values.select("kind", F.when(F.col("kind") == "name", F.initcap(word)).otherwise(F.col("value")).alias("surrogate"))
     taken, waiting, turn = None, values, 0
     while True:
         drawn = waiting.withColumn("surrogate", _drawn(key, F.col("kind"), F.col("value"), F.lit(turn)))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
-        first = first.join(values.select("kind", F.col("value").alias("surrogate")), ["kind", "surrogate"], "left_anti")
+        first = first.join(real, ["kind", "surrogate"], "left_anti")
         if taken is not None:
             first = first.join(taken.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
         first.select("kind", "value", "surrogate").write.parquet(f"{folder}/draw={turn}")
@@ -153,6 +167,32 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         turn += 1
 
 
+def _name_words(found: DataFrame) -> DataFrame:
+    """The words of the names among (doc_id, found, kind), with the part that each plays there."""
+    named = found.where("kind = 'name'")
+    title = F.regexp_extract("found", rf"^{_TITLED}", 0)
+    gender = F.when(title.rlike(rf"^(?:{'|'.join(TITLES['male'])})\b"), "male")
+    gender = gender.when(title.rlike(rf"^(?:{'|'.join(TITLES['female'])})\b"), "female")
+    words = F.regexp_extract_all(F.regexp_replace("found", rf"^{_TITLED}", ""), F.lit(rf"(?<!\p{{L}}){_WORD}"), F.lit(0))
+    words = F.filter(words, lambda w: ~w.rlike(rf"^(?:{_TITLE})$"))
+    part = F.when(F.col("at") == F.size("words") - 1, "surname").otherwise(F.col("gender"))
+    each = named.select("doc_id", gender.alias("gender"), words.alias("words"))
+    each = each.select("doc_id", "gender", "words", F.posexplode("words").alias("at", "found"))
+    return each.select("doc_id", "found", F.lit("name").alias("kind"), part.alias("part"))
+
+
+def _values(found: DataFrame) -> DataFrame:
+    """The distinct (kind, value) of ``found``; a name's word is what it is most often."""
+    times = {part: F.count_if(F.col("part") == part) for part in ("surname", "male", "female")}
+    values = found.groupBy("kind", "value").agg(*(count.alias(part) for part, count in times.items()))
+    most = F.greatest(*times)
+    part = F.when(most == 0, F.when(F.xxhash64("value") % 2 == 0, "male").otherwise("female"))
+    part = part.when(F.col("surname") == most, "surname").when(F.col("male") == most, "male").otherwise("female")
+    script = F.when(F.col("value").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    value = F.when(F.col("kind") == "name", F.concat_ws(" ", part, script, "value")).otherwise(F.col("value"))
+    return values.select("kind", value.alias("value"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in text and a map ``replaced`` from kind to number of replacements.
 
@@ -165,25 +205,43 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     matches = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
     found = docs.select("doc_id", F.explode(F.array_distinct(matches)).alias("found"))
     found = found.withColumn("kind", _kind(F.col("found"))).where("kind is not null").distinct()
+    found.write.parquet(f"{folder}/matches")
+    found = spark.read.parquet(f"{folder}/matches")
+    found = found.where("kind != 'name'").withColumn("part", F.lit(None).cast("string")).unionByName(_name_words(found))
     found.withColumn("value", _canonical(F.col("kind"), F.col("found"))).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
-    written = found.join(surrogate_table(found, key), ["kind", "value"]).select(
+    table = surrogate_table(_values(found), key).withColumn("value", F.regexp_extract("value", r"\S+$", 0))
+    written = found.select("doc_id", "found", "kind", "value").distinct().join(table, ["kind", "value"]).select(
         F.col("doc_id").alias("_doc"),
         F.struct("found", "kind", _formatted(F.col("kind"), F.col("found"), F.col("surrogate")).alias("surrogate")).alias("s"),
     )
     # One row per document, as large as what the document itself contains.
     maps = written.groupBy("_doc").agg(
-        F.map_from_entries(F.collect_list(F.struct("s.found", "s"))).alias("_of")
+        F.map_from_entries(F.collect_list(F.struct("s.found", "s"))).alias("_of"),
+        F.array_join(F.collect_list(F.when(F.col("s.kind") == "name", F.col("s.found"))), "|").alias("_words"),
     )
+    # A document's names are found by their words, with or without a form of address.
+    names = F.concat(F.lit("(?:"), "_words", F.lit(r")(?![\p{L}\p{M}\p{N}_])"))
+    names = F.concat(F.lit(rf"{NUMBERS}|(?<![\p{{L}}\p{{N}}_])"), names, F.lit(r"(?:[ \u00a0-]"), names, F.lit(")*"))
+    pattern = F.when(F.col("_words") != "", names).otherwise(NUMBERS)
     has_any = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
     others = docs.where(~has_any).withColumn("replaced", F.expr("cast(map() as map<string, int>)"))
     touched = docs.where(has_any).join(maps, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    touched = touched.withColumn("_found", matches)
-    written_as = F.transform("_found", lambda m: F.coalesce(F.col("_of")[m]["surrogate"], m))
+    touched = touched.withColumn("_pattern", pattern)
+    touched = touched.withColumn("_found", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
+
+    def by_word(name: Column) -> Column:
+        parts = F.regexp_extract_all(name, F.lit(r"[^ \u00a0-]+|[ \u00a0-]"), F.lit(0))
+        return F.array_join(F.transform(parts, lambda w: F.coalesce(F.col("_of")[w]["surrogate"], w)), "")
+
+    def is_name(match: Column) -> Column:
+        return match.rlike(r"^\p{Lu}[^@]*$")
+
+    written_as = F.transform("_found", lambda m: F.when(is_name(m), by_word(m)).otherwise(F.coalesce(F.col("_of")[m]["surrogate"], m)))
     text = F.array_join(
-        F.zip_with(F.split("text", PATTERN, -1), written_as, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
+        F.zip_with(F.split("text", F.col("_pattern"), -1), written_as, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )
-    kinds = F.transform("_found", lambda m: F.col("_of")[m]["kind"])
+    kinds = F.transform("_found", lambda m: F.when(is_name(m), "name").otherwise(F.col("_of")[m]["kind"]))
 
     def number(kind: str) -> Column:
         return F.size(F.filter(kinds, lambda k: k == kind))
