@@ -46,15 +46,39 @@ _TITLED = rf"(?:(?:{_TITLE})(?:\.[ \u00a0]?|[ \u00a0]))+"
 _WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
 _BEFORE = r"(?:(?:von|van|der|den|de|del|la|las|los|du|zu|di|da)[ \u00a0]){0,3}"
 _NAME = rf"(?:\p{{Lu}}\.[ \u00a0]?){{0,3}}{_BEFORE}{_WORD}(?:[ \u00a0-]{_BEFORE}{_WORD}){{0,2}}"
+# A further digit of a telephone number.
+_D = r"(?:[ .\-/\u00a0]{0,2}\d)"
+# A German or British number behind its area code.
+_LOCAL = r"(?:\d{5,8}|\d{3,4}[ -]\d{3,4}|\d{2}(?:[ -]\d{2}){2,3})(?!\d)"
+# Behind + or 00: countries whose numbers have one length, then all others with 8 to 15 digits.
+_ABROAD = (
+    rf"(?:1(?:[ .-]?\(\d{{3}}\){_D}{{7}}|{_D}{{10}})|44(?: ?\(0\))?{_D}{{10}}|3[34](?: ?\(0\))?{_D}{{9}}"
+    rf"|49[ .-]?(?:\(0\) ?)?[1-9]\d{{1,4}}(?: ?[/-] ?| ){_LOCAL}"
+    rf"|[1-9]\d{{0,2}}[ .-]?\(\d{{1,4}}\){_D}{{5,9}}|[1-9]{_D}{{7,14}})(?!\d)"
+)
+_CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})"
+_COMPACT_ABROAD = r"00(?:3[34]\d{9}|4[49]\d{10,11})"
+# Numbers as written within France, Germany and Britain, Spain, and the United States.
+_NATIONAL = "|".join(
+    [
+        r"0[1-9](?<gap>[ .\-\u00a0]?)\d{2}(?:\k<gap>\d{2}){3}",
+        rf"(?:\(0[1-9]\d{{1,4}}\) ?|0[1-9]\d{{1,4}}(?: ?[/-] ?| )){_LOCAL}",
+        r"0[1-9]\d{8,10}",
+        r"[6-9]\d{2}(?:(?<mark>[ -])\d{3}\k<mark>\d{3}|(?: \d{2}){3})|[89]\d \d{3} \d{2} \d{2}|[67]\d{8}",
+        r"[2-9]\d{2}[ .][2-9]\d{2}[ .]\d{4}",
+    ]
+)
 NUMBERS = "|".join(
     [
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-        r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+        rf"(?<![\w+])\+{_ABROAD}",
         r"(?<![\w.])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
         r"(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])",
         r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
         rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
-        r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
+        rf"(?<![\w.-])(?:{_COMPACT_ABROAD}|{_CARD})(?!\w)",
+        rf"(?<![\w.+-])00(?=[1-9]\d{{0,2}}[ .(/-]){_ABROAD}",
+        rf"(?=[(\d])(?<![\w.,+-])(?:{_NATIONAL})(?![\w-]|[.,]\d)",
     ]
 )
 PATTERN = rf"{NUMBERS}|(?<![\p{{L}}\p{{N}}_]){_TITLED}{_NAME}"
@@ -85,15 +109,22 @@ def _kind(value: Column) -> Column:
         F.when(value.contains("@"), "email")
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-        .when(value.rlike(r"^[+(]|^\d{3}-\d{3}-\d{4}$"), "phone")
-        .when(value.rlike(r"^\d"), F.when(_luhn(_digits(value)) % 10 == 0, "card"))
+        .when(value.rlike(rf"^{_COMPACT_ABROAD}$"), "phone")
+        .when(value.rlike(rf"^{_CARD}$"), F.when(_luhn(_digits(value)) % 10 == 0, "card"))
+        .when(value.rlike(r"^[+(\d]"), "phone")
         .otherwise("name")
     )
 
 
 def _canonical(kind: Column, value: Column) -> Column:
     """What all spellings of one value have in common."""
-    return F.when(kind.isin("phone", "card", "ssn"), _digits(value)).when(kind.isin("email", "name"), F.lower(value)).otherwise(value)
+    return (
+        # Neither 00 for + nor (0) is part of a number.
+        F.when(kind == "phone", F.regexp_replace(value, r"^00|\(0\)|\D", ""))
+        .when(kind.isin("card", "ssn"), _digits(value))
+        .when(kind.isin("email", "name"), F.lower(value))
+        .otherwise(value)
+    )
 
 
 def _pick(choices: list[str], stream: Column, at: int) -> Column:
@@ -136,7 +167,8 @@ def _drawn(key: str, kind: Column, value: Column, turn: Column) -> Column:
 
 def _formatted(kind: Column, value: Column, surrogate: Column) -> Column:
     """The surrogate written as this occurrence of the value was."""
-    between = F.split(value, r"\d", -1)
+    own_digit = r"(?!^00|(?<=^0)0|(?<=\()0\))\d"
+    between = F.when(kind == "phone", F.split(value, own_digit, -1)).otherwise(F.split(value, r"\d", -1))
     numbers = F.zip_with(between, _characters(surrogate), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return F.when(kind.isin("phone", "card", "ssn"), F.array_join(numbers, "")).otherwise(surrogate)
 
