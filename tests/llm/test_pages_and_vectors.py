@@ -31,6 +31,16 @@ def test_page_text(spark):
     assert page_text.extract_text(pages.limit(0), page_text.fit(pages.limit(0))).count() == 0
 
 
+def test_hidden_elements_end_where_they_should():
+    def texts(page: str) -> list[str]:
+        return [block.text for block in page_text.blocks(page)]
+
+    assert texts('<p>One</p><svg width="1"/><p>two</p><svg><text>no</text></svg><p>three</p>') == ["One", "two", "three"]
+    assert texts("<template-card><p>One</p></template-card><object-view>two</object-view>") == ["One", "two"]
+    assert texts("<p>One</p><iframe src=x><p>two</p><select><p>three</p><iframe>") == ["One", "two", "three"]
+    assert texts("<p>One</p><SCRIPT>no</SCRIPT ><p>two</p><script>var no = '<p>no</p>'") == ["One", "two"]
+
+
 def test_labeller_gradients_match_differences():
     labeller = page_text.BlockLabeller.new(hidden=3)
     labeller.weights = {k: v.astype(np.float64) for k, v in labeller.weights.items()}

@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 from tillgraph.session import ship_package
 
 # Elements whose text is never shown as text.
-_HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object"
+_HIDDEN = "script style noscript template title textarea select svg iframe object".split()
+# Those that hold mere text: without an end tag they run on to the end of the page.
+_RAW = frozenset("script style title textarea".split())
+_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in _HIDDEN}
 # Elements that run on within a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
@@ -43,7 +46,7 @@ ASIDE = (
 # Names that mark the main text.
 MAIN = "article main content post entry story".split()
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN)})(?=[\s/>])[^>]*+>"
     r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*+>""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -88,10 +91,20 @@ def blocks(page: str | None) -> list[Block]:
         if any(tag == "a" for tag, _ in stack[-3:]):
             linked += len(part)
 
-    for match in _TOKEN.finditer(page):
+    endless: set[str] = set()
+    while match := _TOKEN.search(page, at):
         if match.start() > at:
             add(page[at : match.start()])
         at = match.end()
+        hidden = (match[1] or "").lower()
+        if hidden and hidden not in endless and not (hidden == "svg" and match[0].endswith("/>")):
+            if end := _END[hidden].search(page, at):
+                at = end.end()
+            elif hidden in _RAW:
+                at = len(page)
+            else:
+                # No later one has an end tag either.
+                endless.add(hidden)
         tag = (match[3] or "").lower()
         if not tag:
             continue
