@@ -72,6 +72,10 @@ def _hashes(codes: list[np.ndarray], owners: list[np.ndarray]) -> tuple[np.ndarr
         found = (found << np.uint64(16)) ^ letters[i : i + size]
     # Letters count, not the blanks around them: keep n-grams that begin inside a text and hold a letter or two.
     keep = (letters[1 : 1 + size] != 32) & (letters[2 : 2 + size] != 32)
+    # A word of one letter counts too, whatever follows it.
+    single = (letters[:size] == 32) & (letters[1 : 1 + size] != 32) & (letters[2 : 2 + size] == 32)
+    found[single] ^= letters[GRAM - 1 : GRAM - 1 + size][single] ^ np.uint64(32)
+    keep |= single
     found = found[keep] * _MIX
     return found ^ (found >> np.uint64(29)), owner[:size][keep]
 
@@ -131,6 +135,14 @@ class LanguageFilters:
         )
 
 
+def _sample(labelled: DataFrame, per_language: int) -> tuple[DataFrame, DataFrame]:
+    """About that many rows of each language, and the number of rows that each has."""
+    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sizes = rows.groupBy("lang").count()
+    share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language), sizes
+
+
 def fit(labelled: DataFrame, per_language: int = 1000, least_share: float = 0.01) -> LanguageFilters:
     """Learn the filters from rows (doc_id, text, lang).
 
@@ -139,10 +151,7 @@ def fit(labelled: DataFrame, per_language: int = 1000, least_share: float = 0.01
     ``least_share`` of them contain it. Rows without text or lang are ignored.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language)
+    chosen, sizes = _sample(labelled, per_language)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in released(batches):
@@ -182,3 +191,15 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     # Declared so that Spark runs it once a row, also where a filter on its result follows.
     once = predicted.asNondeterministic()
     return docs.withColumn("_found", once("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
+
+
+def least_scores(labelled: DataFrame, filters: LanguageFilters, share: float, per_language: int = 1000) -> dict[str, float]:
+    """For each language the score under which a text is hardly in it.
+
+    That is ``share`` of what the language's own documents reach in the middle,
+    or what all but a twentieth of them reach if that is less: scripts with many
+    letters have few n-grams in common.
+    """
+    found = identify(_sample(labelled, per_language)[0].select("text", "lang"), filters).where("lang = lang_pred")
+    reached = found.groupBy("lang").agg(F.percentile_approx("score", [0.05, 0.5]).alias("score")).collect()
+    return {r["lang"]: min(r["score"][0], share * r["score"][1]) for r in reached}
