@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import re
 import struct
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
@@ -28,7 +30,9 @@ MARK = "▁"
 _UNIGRAM, _NORMAL, _UNKNOWN, _BYTE = 1, 1, 2, 6
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
-_MOST_WORDS = 600_000
+# Short words are kept with their ids, so this many of them bound the table's bytes.
+_MOST_WORDS, _LONGEST_KEPT_WORD = 150_000, 48
+_BATCH_WORDS, _BATCH_CHARS = 4096, 1 << 19
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -103,9 +107,9 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self.tokenizer = load(model)
         self.normalizer = self.tokenizer.normalizer
-        self.words = load(model)
-        self.words.normalizer = normalizers.Sequence([])
-        self.by_word = not any(MARK in piece.lstrip(MARK) for piece in self.words.get_vocab())
+        # Texts are normalized once, before they are cut into words.
+        self.tokenizer.normalizer = normalizers.Sequence([])
+        self.by_word = not any(MARK in piece.lstrip(MARK) for piece in self.tokenizer.get_vocab())
         self.known: dict[str, bytes] = {}
         self.marked = self.normalizer.normalize_str("x").startswith(MARK)
         self.spelled = [self._spelled(i) for i in range(self.tokenizer.get_vocab_size())]
@@ -137,13 +141,18 @@ class PieceCodec:
         """Ids of texts that :meth:`normalized` gave."""
         split = [_WORD.findall(text) if self.by_word else [text] for text in texts]
         new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > _MOST_WORDS:
+        found = {}
+        for at in range(0, len(new), _BATCH_WORDS):
+            batch = new[at : at + _BATCH_WORDS]
+            for word, coded in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
+                found[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        both = ChainMap(found, self.known) if found else self.known
+        result = [np.frombuffer(b"".join([both[word] for word in words]) if text else b"", dtype="<u4") for text, words in zip(texts, split, strict=True)]
+        if len(self.known) + len(found) > _MOST_WORDS:
             self.known = {}
-            new = list({word for words in split for word in words})
-        for word, found in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        look_up = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(look_up, words)), dtype="<u4") if text else np.empty(0, "<u4") for text, words in zip(texts, split, strict=True)]
+        if self.by_word:
+            self.known.update((word, ids) for word, ids in found.items() if len(word) <= _LONGEST_KEPT_WORD)
+        return result
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The text of each sequence of ids."""
@@ -161,6 +170,17 @@ class PieceCodec:
 _OPEN: dict[bytes, PieceCodec] = {}
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about half a million bytes of text; a longer text has one of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        before = sizes[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(sizes, before + _BATCH_CHARS, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id, ids and round_trip: whether decoding the ids gives the normalized text again.
 
@@ -175,8 +195,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
             _OPEN[held.value] = PieceCodec(held.value)
         codec = _OPEN[held.value]
         for batch in released(batches):
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
+            for part in _slices(batch):
                 texts = part.column(1).to_pylist()
                 marked = codec.normalized(texts)
                 ids = codec.encode_normalized(marked)
