@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 import struct
-from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -144,10 +143,11 @@ class PieceCodec:
         found = {}
         for at in range(0, len(new), _BATCH_WORDS):
             batch = new[at : at + _BATCH_WORDS]
-            for word, coded in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
-                found[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        both = ChainMap(found, self.known) if found else self.known
-        result = [np.frombuffer(b"".join([both[word] for word in words]) if text else b"", dtype="<u4") for text, words in zip(texts, split, strict=True)]
+            for word, own in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
+                found[word] = np.array(own.ids, dtype="<u4").tobytes()
+        known = self.known
+        coded = (b"".join([found[word] if word in found else known[word] for word in words]) for words in split)
+        result = [np.frombuffer(ids if text else b"", dtype="<u4") for text, ids in zip(texts, coded, strict=True)]
         if len(self.known) + len(found) > _MOST_WORDS:
             self.known = {}
         if self.by_word:
