@@ -1,5 +1,6 @@
 import pytest
 
+from tests.xlsx_writer import workbook
 from tillgraph.cli import jobs, main
 from tillgraph.operators.clean import LoadValidationError
 from tillgraph.sources.graph_store import GraphStore
@@ -57,3 +58,29 @@ def test_an_invalid_export_stops_the_load_unless_it_is_quarantined(spark, tmp_pa
 def test_loading_rows_of_a_data_folder(spark, sf001, tmp_path):
     main(["load", "--graph", str(tmp_path / "graph"), "--data", sf001, "--match", "variant"])
     assert GraphStore(spark, str(tmp_path / "graph")).read_table("bought").count() > 0
+
+
+def test_exports_and_workbooks_load_as_one_batch(spark, tmp_path):
+    # Made-up sales: a workbook brings a second variant of product 7 and an id too large for its type.
+    (tmp_path / "sales.csv").write_text(HEADER + SALES + INVALID)
+    header = HEADER.strip().split(",")
+    rows = [["note"], header, [4, 7, 8, ("date", 42740), True, "N/A", "Solex", "Touring", 9.5, 3], ["9" * 20, 7, 8, None, None, None, None, None, 1, 1]]
+    (tmp_path / "sales.xlsx").write_bytes(workbook([("Transactions", rows)]))
+    graph, quarantine = str(tmp_path / "graph"), str(tmp_path / "quarantine")
+    load = ["load", "--graph", graph, "--exports", str(tmp_path / "*.csv"), "--workbooks", str(tmp_path / "*.xlsx")]
+    with pytest.raises(SystemExit):
+        main(load)
+    store = GraphStore(spark, graph)
+    for _ in range(2):
+        main([*load, "--quarantine", quarantine])
+        tables = [sorted(map(tuple, store.read_table(name).collect())) for name in ("customers", "products", "bought")]
+        assert tables[:2] == [[(5,), (6,), (8,)], [(7, "Solex", "Road"), (7, "Solex", "Touring")]]
+        assert [(e[4], e[3], e[7]) for e in tables[2]] == [
+            (1, "Road", "Approved"), (1, "Touring", "Approved"), (2, "Road", "Approved"), (2, "Touring", "Approved"),
+            (4, "Road", "nan"), (4, "Touring", "nan"),
+        ]
+        problems = spark.read.parquet(quarantine).collect()
+        assert sorted((p["path"][-4:], p["record_number"], p["column"], p["problem"]) for p in problems) == [
+            (".csv", 3, "customer_id", "missing"),
+            ("xlsx", 4, "transaction_id", "not_whole_number"),
+        ]

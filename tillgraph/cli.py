@@ -12,12 +12,13 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from tillgraph.plans import analytics, files, graph_reports, loads, raw_rows
+from tillgraph.plans import analytics, files, graph_reports, ingest, loads, raw_rows
 from tillgraph.sources.csv_exports import raw_records, read_export_files
 from tillgraph.sources.graph_store import GraphStore
 from tillgraph.sources.tables import read_purchase_rows
+from tillgraph.sources.workbooks import read_workbook_files
 
-JOB_MODULES = [graph_reports, raw_rows, loads, files, analytics]
+JOB_MODULES = [graph_reports, raw_rows, loads, files, ingest, analytics]
 
 
 def jobs() -> dict[str, Callable]:
@@ -41,11 +42,12 @@ def load_graph(args: argparse.Namespace) -> None:
     if args.data:
         loads.load_batch(store, read_purchase_rows(spark, args.data), match=args.match)
         return
-    records = raw_records(read_export_files(spark, args.exports))
     if args.quarantine:
-        files.quarantine_load(store, records, args.quarantine, match=args.match)
+        exports = read_export_files(spark, args.exports) if args.exports else None
+        uploads = read_workbook_files(spark, args.workbooks) if args.workbooks else None
+        files.load_uploads(store, args.quarantine, exports, uploads, match=args.match)
     else:
-        files.load_exports(store, records, match=args.match)
+        files.load_exports(store, raw_records(read_export_files(spark, args.exports)), match=args.match)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -60,16 +62,18 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     load = commands.add_parser("load", help="merge sales into the graph kept in a folder")
     load.add_argument("--graph", required=True, help="folder of the graph; made by the first load")
-    source = load.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="data folder whose purchase_rows are loaded")
-    source.add_argument("--exports", help="folder of CSV exports to load")
-    load.add_argument("--quarantine", help="with --exports: write invalid fields here and load the other records")
+    load.add_argument("--data", help="data folder whose purchase_rows are loaded")
+    load.add_argument("--exports", help="folder of CSV exports to load")
+    load.add_argument("--workbooks", help="folder of workbooks to load; needs --quarantine")
+    load.add_argument("--quarantine", help="write invalid fields of files here and load the other records")
     load.add_argument("--match", choices=["product_id", "variant"], default="product_id")
     load.add_argument("--master", default=None, help="Spark master; default: the submitting environment's")
     args = parser.parse_args(argv)
     if args.command == "load":
-        if args.quarantine and not args.exports:
-            parser.error("--quarantine needs --exports")
+        if bool(args.data) == bool(args.exports or args.workbooks):
+            parser.error("load needs either --data or files (--exports, --workbooks)")
+        if args.data and args.quarantine or args.workbooks and not args.quarantine:
+            parser.error("--quarantine goes with files, and --workbooks needs it")
         load_graph(args)
         return
 

@@ -24,6 +24,8 @@ from tillgraph.schema import CUSTOMER_KEY, EDGE_COLUMNS, LOADER_COLUMNS, MISSING
 from tillgraph.sources.tables import PurchaseGraph
 
 MATCH_MODES = ("product_id", "variant")
+# About 100 MB in each executor.
+MOST_FILTER_WORDS = 1 << 22
 
 
 def customer_nodes(rows: DataFrame) -> DataFrame:
@@ -84,19 +86,40 @@ def insert_absent(
     never changed. Keys are the whole row unless given.
 
     ``narrow_on`` names a key column (such as ``transaction_id``): the stored
-    table is then read only within the batch's range of it. Stored edge files
-    are sorted by transaction id, so the scan skips the others' row groups.
+    table is then read only within the batch's range of it, and of that only rows
+    whose value the batch may hold reach the join. Stored edge files are sorted by
+    transaction id, so the scan skips the others' row groups.
     """
     columns = existing.columns
     keys = keys or columns
     incoming = incoming.select(*columns).distinct()
     stored_keys = existing.select(*keys)
     if narrow_on is not None:
-        span = incoming.agg(F.min(narrow_on).alias("low"), F.max(narrow_on).alias("high")).first()
+        span = incoming.agg(
+            F.min(narrow_on).alias("low"), F.max(narrow_on).alias("high"), F.approx_count_distinct(narrow_on).alias("values")
+        ).first()
         stored_keys = stored_keys.where(F.col(narrow_on).between(span["low"], span["high"]))
+        stored_keys = maybe_among(stored_keys, incoming, narrow_on, span["values"])
     return incoming.join(stored_keys, keys, "left_anti").select(*columns)
 
 
+def maybe_among(rows: DataFrame, others: DataFrame, column: str, values: int) -> DataFrame:
+    """``rows`` without most of those whose ``column`` value ``others`` does not hold; none that it holds is lost.
+
+    A Bloom filter with one hash: the values of ``others`` set bits of 64-bit words,
+    and ``rows`` look their own bit up in the broadcast words. With about eight bits a
+    value an eighth of the other rows stays. However many ``values`` there are, the
+    filter has at most ``MOST_FILTER_WORDS`` words; it then lets more rows pass.
+    """
+    words = min(MOST_FILTER_WORDS, 1 + values // 8)
+    place = F.pmod(F.xxhash64(column), F.lit(64 * words))
+    word, bit = F.shiftright(place, 6).alias("_word"), F.expr("shiftleft(1L, cast(_place & 63 as int))")
+    marked = others.select(place.alias("_place"), word)
+    bits = marked.groupBy("_word").agg(F.bit_or(bit).alias("_bits"))
+    looked_up = rows.select("*", place.alias("_place"), word).join(F.broadcast(bits), "_word")
+    return looked_up.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def merge_rows(existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``existing`` plus the absent rows of ``incoming``."""
     return existing.unionByName(insert_absent(existing, incoming, keys))

@@ -63,6 +63,22 @@ class WorkbookError(ValueError):
     """A workbook that cannot be read; the message names its path."""
 
 
+# What a damaged archive or a sheet that is not there can raise.
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    OSError,
+    EOFError,
+    NotImplementedError,
+    RuntimeError,
+    KeyError,
+    ET.ParseError,
+    ValueError,
+    IndexError,
+    ArithmeticError,
+)
+
+
 # ---------------------------------------------------------------- decoding one archive
 
 
@@ -169,8 +185,11 @@ def _cell_value(cell, strings: list[str], date_styles: list[bool], epoch: dt.dat
     number = float(raw)
     style = int(cell.get("s", "0"))
     if style < len(date_styles) and date_styles[style]:
-        micros = round(number * 86_400_000_000)
-        return epoch + dt.timedelta(microseconds=micros)
+        try:
+            return epoch + dt.timedelta(microseconds=round(number * 86_400_000_000))
+        except (OverflowError, ValueError):
+            # No calendar date; such cells show the number itself.
+            return number
     return number
 
 
@@ -250,9 +269,15 @@ def _typed(column: str, value):
 
 
 def _decode(
-    batches: Iterator[pd.DataFrame], sheet: str, columns: list[str], typed: bool, on_error: str, header_row: int
+    batches: Iterator[pd.DataFrame],
+    sheet: str,
+    columns: list[str],
+    names: list[str],
+    typed: bool,
+    on_error: str,
+    header_row: int,
 ):
-    out_columns = ["path", "sheet_row", *columns, "error"]
+    out_columns = ["path", "sheet_row", *names, "error"]
     for files in batches:
         for path, content in zip(files["path"], files["content"]):
             chunk: list[list] = []
@@ -262,8 +287,8 @@ def _decode(
                     if row_number < header_row:
                         continue
                     if row_number == header_row:
-                        names = {cell_text(v): i for i, v in cells.items() if v is not None}
-                        positions = [names.get(c, -1) for c in columns]
+                        header = {cell_text(v): i for i, v in cells.items() if v is not None}
+                        positions = [header.get(c, -1) for c in columns]
                         continue
                     if positions is None:
                         raise KeyError(f"sheet {sheet!r} has no header row")
@@ -273,7 +298,7 @@ def _decode(
                     else:
                         values = [cell_text(v) for v in values]
                     chunk.append([path, row_number, *values, None])
-            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError, KeyError, ET.ParseError, ValueError, IndexError) as problem:
+            except _UNREADABLE as problem:
                 message = f"{path}: {type(problem).__name__}: {problem}"
                 if on_error == "fail":
                     raise WorkbookError(message) from problem
@@ -283,9 +308,9 @@ def _decode(
                 yield pd.DataFrame(chunk[at : at + ROW_BATCH], columns=out_columns)
 
 
-def _schema(columns: list[str], typed: bool) -> T.StructType:
+def _schema(columns: list[str], names: list[str], typed: bool) -> T.StructType:
     fields = [T.StructField("path", T.StringType()), T.StructField("sheet_row", T.IntegerType())]
-    for c in columns:
+    for c, name in zip(columns, names):
         if not typed:
             kind = T.StringType()
         elif c in NUMERIC_COLUMNS:
@@ -296,11 +321,34 @@ def _schema(columns: list[str], typed: bool) -> T.StructType:
             kind = T.BooleanType()
         else:
             kind = T.StringType()
-        fields.append(T.StructField(c, kind))
+        fields.append(T.StructField(name, kind))
     fields.append(T.StructField("error", T.StringType()))
     return T.StructType(fields)
 
 
+def header_columns(files: DataFrame, sheet: str = SHEET, header_row: int = HEADER_ROW) -> DataFrame:
+    """(path, column_name) for every column that a workbook's own header row names."""
+    ship_package(files.sparkSession)
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    rows = (cells for number, cells in sheet_rows(bytes(content), sheet) if number >= header_row)
+                    found = dict.fromkeys(map(cell_text, next(rows, {}).values()))
+                except _UNREADABLE as problem:
+                    raise WorkbookError(f"{path}: {type(problem).__name__}: {problem}") from problem
+                yield pd.DataFrame([(path, name) for name in found if name], columns=["path", "column_name"])
+
+    return files.select("path", "content").mapInPandas(headers, "path string, column_name string")
+
+
+def found_columns(files: DataFrame, sheet: str = SHEET, header_row: int = HEADER_ROW) -> list[str]:
+    """All columns that the workbooks' headers name: the usual ones in their order, then others by name."""
+    found = {row[0] for row in header_columns(files, sheet, header_row).select("column_name").distinct().collect()}
+    return [c for c in EXPORT_COLUMNS if c in found] + sorted(found.difference(EXPORT_COLUMNS))
+
+
 def decode_workbooks(
     files: DataFrame,
     sheet: str = SHEET,
@@ -308,6 +356,7 @@ def decode_workbooks(
     typed: bool = False,
     on_error: str = "fail",
     header_row: int = HEADER_ROW,
+    names: list[str] | None = None,
 ) -> DataFrame:
     """Rows of the named sheet of every workbook in ``files`` (``path``, ``content`` bytes).
 
@@ -315,13 +364,15 @@ def decode_workbooks(
     With ``typed`` the cells keep their types; otherwise every value is CSV
     text. ``on_error="fail"`` stops the job naming the file of a missing sheet
     or unreadable archive; ``"report"`` instead gives that file one row whose
-    ``error`` says what failed, and the job goes on.
+    ``error`` says what failed, and the job goes on. ``names`` renames the
+    columns, for headers that are no usable column names.
     """
-    columns = columns or EXPORT_COLUMNS
+    columns = EXPORT_COLUMNS if columns is None else columns
+    names = columns if names is None else names
     ship_package(files.sparkSession)
-    schema = _schema(columns, typed)
+    schema = _schema(columns, names, typed)
     decoded = files.select("path", "content").mapInPandas(
-        lambda it: _decode(it, sheet, columns, typed, on_error, header_row), schema
+        lambda it: _decode(it, sheet, columns, names, typed, on_error, header_row), schema
     )
     return decoded if on_error == "report" else decoded.drop("error")
 
@@ -339,8 +390,10 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 def read_workbooks(
     spark: SparkSession, path: str, sheet: str = SHEET, typed: bool = True, header_row: int = HEADER_ROW
 ) -> DataFrame:
-    """Scan a folder of workbooks: the named sheet of each, one row per data row."""
-    return decode_workbooks(read_workbook_files(spark, path), sheet=sheet, typed=typed, header_row=header_row)
+    """Scan a folder of workbooks: the named sheet of each, one row per data row, with every column found."""
+    files = read_workbook_files(spark, path)
+    columns = found_columns(files, sheet, header_row)
+    return decode_workbooks(files, sheet=sheet, columns=columns, typed=typed, header_row=header_row)
 
 
 def convert_workbooks(
@@ -348,8 +401,8 @@ def convert_workbooks(
 ) -> None:
     """Write the named sheet of every workbook under ``source`` as a CSV folder at ``destination``.
 
-    Cells are written as their CSV text, with the workbook path and sheet row
-    of each record; earlier output at the destination is replaced.
+    Every column that a header names is kept. Cells are written as their CSV text,
+    with the workbook path and sheet row of each record; earlier output at the
+    destination is replaced.
     """
-    rows = decode_workbooks(read_workbook_files(spark, source), sheet=sheet, header_row=header_row)
-    write_csv(rows, destination)
+    write_csv(read_workbooks(spark, source, sheet=sheet, typed=False, header_row=header_row), destination)
