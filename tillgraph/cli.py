@@ -12,13 +12,13 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from tillgraph.plans import analytics, files, graph_reports, ingest, loads, raw_rows
+from tillgraph.plans import analytics, files, graph_reports, ingest, loads, maintained_reports, raw_rows
 from tillgraph.sources.csv_exports import raw_records, read_export_files
 from tillgraph.sources.graph_store import GraphStore
 from tillgraph.sources.tables import read_purchase_rows
 from tillgraph.sources.workbooks import read_workbook_files
 
-JOB_MODULES = [graph_reports, raw_rows, loads, files, ingest, analytics]
+JOB_MODULES = [graph_reports, raw_rows, loads, files, ingest, maintained_reports, analytics]
 
 
 def jobs() -> dict[str, Callable]:

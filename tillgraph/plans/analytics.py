@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillgraph.operators import learning, network, sketches
+from tillgraph.operators import forecast, learning, network, paths, sketches
 from tillgraph.plans.graph_reports import PURCHASES_SQL
 from tillgraph.sources.tables import read_purchase_rows, read_stored_graph
 
@@ -87,3 +90,16 @@ def cancellation_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten not-yet-bought product ids per customer, learned from the purchase graph."""
     return learning.recommend_products(read_stored_graph(spark, base_dir), read_purchase_rows(spark, base_dir))
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected sales of every product id in the last 90 days of the raw rows, from the rows before them."""
+    rows = read_purchase_rows(spark, base_dir)
+    last = forecast.latest_date(rows) or dt.date.min + dt.timedelta(forecast.DAYS)
+    return forecast.demand_forecast(rows, last - dt.timedelta(forecast.DAYS - 1))
+
+
+def purchase_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortest paths of up to six purchases from the first customer, without the counter-sale account."""
+    links = paths.purchase_links(read_stored_graph(spark, base_dir), leave_out=[1])
+    return paths.purchase_paths(links, links.agg(F.min("customer_id")).first()[0], max_steps=6)

@@ -20,7 +20,8 @@ TABLES = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage Spark can reach."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,12 +46,12 @@ class GraphStore:
 
     def has_table(self, table: str) -> bool:
         """Whether the table has been written at all (a metadata check, no job)."""
-        return _exists(self.spark, self.table_path(table))
+        return path_exists(self.spark, self.table_path(table))
 
     def read_table(self, table: str) -> DataFrame:
         path = self.table_path(table)
         schema = TABLES[table][1]
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 

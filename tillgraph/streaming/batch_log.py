@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from tillgraph.sources.graph_store import path_exists
 
 
 class BatchLog:
@@ -38,7 +33,7 @@ class BatchLog:
     def read(self) -> DataFrame:
         """All rows with their ``batch_id``."""
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path)
 
