@@ -72,6 +72,32 @@ def test_nearest_matches_brute_force(vectors):
     assert vector_search.nearest(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["signs", "one long vector"])
+def test_nearest_with_ties_and_outliers(spark, kind):
+    draw = np.random.default_rng(3)
+    rows = draw.choice([-1.0, 1.0], (1500, 12)) if kind == "signs" else draw.normal(size=(1500, 12))
+    if kind != "signs":
+        rows[77] *= 1e8
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, table.where("vec_id % 50 = 0"), k=20).orderBy("query_id", "rank").collect()
+    expected = []
+    for query in range(0, len(rows), 50):
+        scores = (rows * rows[query]).sum(axis=1)
+        order = [i for i in np.lexsort((np.arange(len(rows)), -scores)) if i != query][:20]
+        expected += [(query, i) for i in order]
+    assert [(r["query_id"], r["vec_id"]) for r in found] == expected
+
+
+def test_training_does_not_depend_on_partitions(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(page_text, "train", lambda pages: seen.append([own[0].text for own in pages]))
+    rows = [(i, PAGE.format(i)) for i in range(40)] + [(None, PAGE.format(40)), (41, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    for partitions in (1, 9):
+        page_text.fit(pages.repartition(partitions), sample=5)
+    assert seen[0] == seen[1] and len(seen[0]) == 5
+
+
 def test_relaxed_search_still_finds_most():
     points = np.random.default_rng(1).normal(size=(4000, 3))
     tree = vector_search.VantageTree(points)

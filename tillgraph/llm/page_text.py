@@ -267,11 +267,14 @@ def _examples(pages: list[list[Block]], draw: np.random.Generator) -> Iterator[t
         yield page, labels
 
 
-def train(pages: list[list[Block]], rounds: int = 240, seed: int = 7) -> BlockLabeller:
-    """Train on pages given as blocks; without any that name their main text the weights stay as drawn."""
+def train(pages: list[list[Block]], rounds: int = 240, seed: int = 7, most_blocks: int = 200) -> BlockLabeller:
+    """Train on pages given as blocks; without any that name their main text the weights stay as drawn.
+
+    Of each training page the first ``most_blocks`` blocks are read, which bounds the training time.
+    """
     labeller, draw = BlockLabeller.new(seed=seed), np.random.default_rng(seed)
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in labeller.weights.items()}
-    pages = [own[:200] for own in pages if own]
+    pages = [own[:most_blocks] for own in pages if own]
     for step in range(1, rounds + 1):
         some = [pages[i] for i in draw.integers(0, len(pages), 24)] if pages else []
         examples = list(_examples(some, draw))
@@ -289,10 +292,12 @@ def train(pages: list[list[Block]], rounds: int = 240, seed: int = 7) -> BlockLa
 
 
 def fit(pages: DataFrame, sample: int = 300) -> BlockLabeller:
-    """Train on ``sample`` pages chosen by a hash of their id."""
-    chosen = pages.where("html is not null").select("page_id", "html")
-    rows = chosen.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
-    return train([blocks(row["html"]) for row in rows])
+    """Train on ``sample`` pages chosen by a hash of their id; only these pages reach the driver."""
+    place = F.xxhash64("page_id")
+    known = pages.where("html is not null and page_id is not null")
+    ids = [row[0] for row in known.select("page_id").orderBy(place, "page_id").limit(sample).collect()]
+    rows = known.where(F.col("page_id").isin(ids)).select(place, "page_id", "html").limit(sample).collect()
+    return train([blocks(html) for _, _, html in sorted(rows)])
 
 
 def extract_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:

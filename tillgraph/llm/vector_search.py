@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product with a vantage-point tree per shard.
 
-Inner products become distances by one added coordinate that brings every
-vector to the same norm. A shard's tree splits its vectors again and again at
+Inner products become distances by one added coordinate that brings all
+vectors of a tree to the same norm. A shard's tree splits its vectors again and again at
 the median distance to a vantage point; a query skips a half when the triangle
 inequality says that it lies beyond the query's best distances so far. That
 bound is divided by ``relax``: 1 keeps the search exact, more skips more.
@@ -24,50 +24,86 @@ SHARD_ROWS = 16_384
 _LEAF = 512
 
 
+def _row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", a, b)
+
+
 class VantageTree:
-    """A tree over the rows of ``points``; rows are referred to by their number."""
+    """A tree over some rows of ``points``; rows are referred to by their number.
 
-    def __init__(self, points: np.ndarray):
-        self.points = points
-        self.squares = np.einsum("ij,ij->i", points, points)
-        self.root = self._grow(np.arange(len(points)))
+    Nearness is Euclidean, or by inner product if ``norm`` names a length that no
+    row exceeds: every row then gets one more coordinate that brings it to that length.
+    """
 
-    def _distances(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        squares = np.einsum("ij,ij->i", queries, queries)[:, None] + self.squares[rows]
-        return np.sqrt(np.maximum(squares - 2 * queries @ self.points[rows].T, 0))
+    def __init__(self, points: np.ndarray, rows: np.ndarray | None = None, norm: float | None = None):
+        self.points = points
+        squares = _row_dots(points, points)
+        self.lift = np.zeros(len(points)) if norm is None else np.sqrt(np.maximum(norm**2 - squares, 0))
+        # A row is the closer to a query, the larger their product less ``halves``.
+        self.halves = squares / 2 if norm is None else np.zeros(len(points))
+        self.square = 0.0 if norm is None else norm**2
+        self.error = 1e-7 * (np.sqrt(squares.max(initial=0)) if norm is None else norm)
+        self.root = self._grow(np.arange(len(points)) if rows is None else rows)
 
     def _grow(self, rows: np.ndarray) -> tuple:
         if len(rows) <= _LEAF:
             return (rows,)
-        away = self._distances(self.points[rows[:1]], rows)[0]
+        apart = self.points[rows] - self.points[rows[0]]
+        away = np.sqrt(_row_dots(apart, apart) + (self.lift[rows] - self.lift[rows[0]]) ** 2)
         order = np.argsort(away, kind="stable")
         half = len(rows) // 2
         return rows[0], away[order[half]], self._grow(rows[order[:half]]), self._grow(rows[order[half:]])
 
-    def search(self, queries: np.ndarray, k: int, relax: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and distances of the ``k`` nearest rows found for each query (-1 and infinity beyond)."""
-        found = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
-        self._visit(self.root, queries, np.arange(len(queries)), found, relax)
+    def search(
+        self, queries: np.ndarray, k: int, relax: float = 1.0, found: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest rows found for each query, and how close they are (-1 and -infinity beyond).
+
+        Of equally close rows the smaller ones are kept. ``found`` goes on from the
+        result of another tree over the same points.
+        """
+        found = found or (np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf))
+        squares = _row_dots(queries, queries)
+        who = np.arange(len(queries))
+        if self.square:
+            # No row of the tree can be closer than both lengths allow.
+            who = who[np.sqrt(squares * self.square) * (1 + 1e-9) >= found[1].min(axis=1)]
+        self._visit(self.root, queries, squares, who, found, relax)
         return found
 
-    def _visit(self, node: tuple, queries: np.ndarray, who: np.ndarray, found: tuple, relax: float) -> None:
+    def _visit(
+        self, node: tuple, queries: np.ndarray, squares: np.ndarray, who: np.ndarray, found: tuple, relax: float
+    ) -> None:
         if not len(who):
             return
-        rows, best = found
-        k = rows.shape[1]
+        rows, close = found
         if len(node) == 1:
-            away = np.hstack([best[who], self._distances(queries[who], node[0])])
             known = np.hstack([rows[who], np.broadcast_to(node[0], (len(who), len(node[0])))])
-            keep = np.argpartition(away, k - 1, axis=1)[:, :k]
-            rows[who], best[who] = np.take_along_axis(known, keep, 1), np.take_along_axis(away, keep, 1)
+            every = np.hstack([close[who], queries[who] @ self.points[node[0]].T - self.halves[node[0]]])
+            rows[who], close[who] = _closest(known, every, rows.shape[1])
             return
         point, border, inner, outer = node
-        away = self._distances(queries[who], np.array([point]))[:, 0]
+
+        def distance(closeness: np.ndarray, own: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(squares[own] + self.square - 2 * closeness, 0))
+
+        away = distance(queries[who] @ self.points[point] - self.halves[point], who)
         inside = away < border
-        for near, far, own in ((inner, outer, inside), (outer, inner, ~inside)):
-            self._visit(near, queries, who[own], found, relax)
-            reach = best[who[own]].max(axis=1) / relax
-            self._visit(far, queries, who[own][np.abs(away[own] - border) <= reach + 1e-9], found, relax)
+        for near, far, side in ((inner, outer, inside), (outer, inner, ~inside)):
+            own = who[side]
+            self._visit(near, queries, squares, own, found, relax)
+            reach = distance(close[own].min(axis=1), own) / relax + self.error + 1e-7 * np.sqrt(squares[own])
+            self._visit(far, queries, squares, own[np.abs(away[side] - border) <= reach], found, relax)
+
+
+def _closest(rows: np.ndarray, close: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` closest of each line, the smaller rows of equally close ones."""
+    keep = np.argpartition(-close, k - 1, axis=1)[:, :k]
+    least = np.take_along_axis(close, keep, 1).min(axis=1)
+    for i in np.flatnonzero((close >= least[:, None]).sum(axis=1) > k):
+        tied = np.flatnonzero(close[i] >= least[i])
+        keep[i] = tied[np.lexsort((rows[i, tied], -close[i, tied]))[:k]]
+    return np.take_along_axis(rows, keep, 1), np.take_along_axis(close, keep, 1)
 
 
 def _search_shard(own: pa.Table, asked: pa.Table, k: int, relax: float) -> pa.Table:
@@ -77,14 +113,22 @@ def _search_shard(own: pa.Table, asked: pa.Table, k: int, relax: float) -> pa.Ta
     ids, vectors = own["vec_id"].to_numpy(), matrix(own["embedding"])
     order = np.argsort(ids, kind="stable")
     # Equal vectors are one point; of its ids the k + 1 smallest can matter.
-    points, which = np.unique(vectors[order], axis=0, return_inverse=True)
-    ids, which = ids[order], which.ravel()
+    points, first, which = np.unique(vectors[order], axis=0, return_index=True, return_inverse=True)
+    # Points are numbered by their smallest id, which decides between equally near ones.
+    by_id = np.argsort(first)
+    points, ids, which = points[by_id], ids[order], np.argsort(by_id)[which.ravel()]
     by_point = np.argsort(which, kind="stable")
     starts = np.searchsorted(which[by_point], np.arange(len(points) + 1))
-    norms = np.einsum("ij,ij->i", points, points)
-    tree = VantageTree(np.hstack([points, np.sqrt(norms.max() - norms)[:, None]]))
     queries, query_ids = matrix(asked["embedding"]), asked["vec_id"].to_numpy()
-    rows, _ = tree.search(np.hstack([queries, np.zeros((len(queries), 1))]), min(k + 1, len(points)), relax)
+    # Vectors of very different lengths share no tree: next to a long one, the short ones would all seem alike.
+    norms = np.sqrt(_row_dots(points, points))
+    ranges = np.frexp(norms)[1] // 2
+    found = None
+    for own_range in np.unique(ranges)[::-1]:
+        members = np.flatnonzero(ranges == own_range)
+        tree = VantageTree(points, members, norms[members].max())
+        found = tree.search(queries, min(k + 1, len(points)), relax, found)
+    rows, _ = found
     out = []
     for query, query_id, near in zip(queries, query_ids, rows, strict=True):
         near = near[near >= 0]
