@@ -30,7 +30,7 @@ _UNIGRAM, _NORMAL, _UNKNOWN, _BYTE = 1, 1, 2, 6
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # Short words are kept with their ids, so this many of them bound the table's bytes.
-_MOST_WORDS, _LONGEST_KEPT_WORD = 150_000, 48
+_MOST_WORDS, _LONGEST_KEPT_WORD = 300_000, 48
 _BATCH_WORDS, _BATCH_CHARS = 4096, 1 << 19
 
 
