@@ -160,6 +160,12 @@ def test_recommendations_skip_bought_products(spark, sf001):
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
 
 
+def test_recommendations_do_not_depend_on_blocks(spark, sf001, monkeypatch):
+    whole = {(r[0], r[1]): r[2] for r in analytics.product_recommendations(spark, sf001).collect()}
+    monkeypatch.setattr("tillgraph.operators.learning.BLOCK_ROWS", 50)
+    assert {(r[0], r[1]): r[2] for r in analytics.product_recommendations(spark, sf001).collect()} == whole
+
+
 def test_segments_cover_every_customer(spark, sf001):
     segments = analytics.customer_segments(spark, sf001)
     customers = duck(sf001).execute(f"SELECT COUNT(DISTINCT customer_id) FROM ({PURCHASES_SQL}) p").fetchall()[0][0]

@@ -117,3 +117,17 @@ def test_filter_loses_no_row_of_the_batch(spark, monkeypatch):
     assert {row[0] for row in batch.collect()} <= kept and len(kept) < 5000
     monkeypatch.setattr("tillgraph.operators.graph.MOST_FILTER_WORDS", 2)
     assert maybe_among(batch, stored, "id", 20_000).count() == batch.count()
+
+
+def test_misspelt_brands_are_mended_within_a_product(spark):
+    from tillgraph.operators.spelling import brand_repairs, repair_brands
+
+    # Made-up sales: typing errors join their brand, short and truly different texts stay apart.
+    texts = [(1, "Velora", 5), (1, "Veloa", 1), (1, " velora ", 1), (1, "Velo", 1), (1, "Solex", 2), (1, "abc", 1), (1, "abd", 1), (2, "Veloa", 1)]
+    rows = spark.createDataFrame([(p, f"{t}-{i}", t) for p, t, n in texts for i in range(n)], "product_id long, transaction_id string, brand string")
+    repairs = brand_repairs(rows)
+    assert {(r[0], r[1]): r[2] for r in repairs.collect()} == {
+        (1, "Velora"): "Velora", (1, "Veloa"): "Velora", (1, " velora "): "Velora", (1, "Velo"): "Velora",
+        (1, "Solex"): "Solex", (1, "abc"): "abc", (1, "abd"): "abd", (2, "Veloa"): "Veloa",
+    }
+    assert repair_brands(rows, repairs).where("brand = 'Velora'").count() == 8

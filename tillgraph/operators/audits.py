@@ -76,7 +76,8 @@ def late_rows(rows: DataFrame, group: str | None = "source_file") -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _fold_brand(brand: pd.Series) -> pd.Series:
+def fold_brand(brand: pd.Series) -> pd.Series:
+    """Brand texts without outer white space and differences of case."""
     return brand.str.strip().str.casefold()
 
 
@@ -92,7 +93,7 @@ def brand_text_conflicts(rows: DataFrame) -> DataFrame:
         rows.where(F.col("brand").isNotNull())
         .groupBy("product_id", "product_line", "brand")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("norm_brand", _fold_brand("brand"))
+        .withColumn("norm_brand", fold_brand("brand"))
     )
     return (
         texts.groupBy("product_id", "product_line", "norm_brand")

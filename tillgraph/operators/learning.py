@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -20,9 +18,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tillgraph.operators.clean import clean_rows
@@ -123,41 +120,33 @@ def holdout_auc(scores: DataFrame, labels: DataFrame) -> float:
 
 # ---------------------------------------------------------------- recommendations
 
-# Largest item-factor table (items x rank values) handed to every task whole.
-MAX_BROADCAST_FACTORS = 20_000_000
-
-
-def _top_unbought(batches: Iterator[pd.DataFrame], items: np.ndarray, factors: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
-    position = {item: i for i, item in enumerate(items)}
-    for batch in batches:
-        users = np.stack(batch["features"].to_numpy()) if len(batch) else np.zeros((0, factors.shape[1]))
-        scores = users @ factors.T
-        out_customer, out_product, out_rank, out_score = [], [], [], []
-        for row, (customer, bought) in enumerate(zip(batch["customer_id"], batch["bought"])):
-            s = scores[row].copy()
-            for item in bought:
-                if item in position:
-                    s[position[item]] = -np.inf
-            take = min(k, int(np.isfinite(s).sum()))
-            if take == 0:
-                continue
-            best = np.argpartition(-s, take - 1)[:take]
-            best = best[np.lexsort((items[best], -s[best]))]
-            out_customer += [customer] * take
-            out_product += items[best].tolist()
-            out_rank += list(range(1, take + 1))
-            out_score += s[best].tolist()
-        yield pd.DataFrame({"customer_id": out_customer, "product_id": out_product, "rank": out_rank, "score": out_score})
+# Customers and products are scored in blocks of about so many, each pair of blocks in one task.
+BLOCK_ROWS = 4096
+
+
+def _top_unbought(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best items of one block that each user of another has not bought."""
+    found = {"customer_id": [], "product_id": [], "score": []}
+    if len(users) and len(items):
+        ids = items["product_id"].to_numpy()
+        position = {item: i for i, item in enumerate(ids)}
+        scores = np.stack(users["features"].to_numpy()).astype(float) @ np.stack(items["features"].to_numpy()).astype(float).T
+        for customer, bought, own in zip(users["customer_id"], users["bought"], scores, strict=True):
+            if bought is not None:
+                own[[position[item] for item in bought if item in position]] = -np.inf
+            best = np.lexsort((ids, -own))[: min(k, int(np.isfinite(own).sum()))]
+            found["customer_id"] += [customer] * len(best)
+            found["product_id"] += ids[best].tolist()
+            found["score"] += own[best].tolist()
+    return pd.DataFrame(found)
 
 
 def recommend_products(graph: PurchaseGraph, rows: DataFrame | None = None, k: int = 10, rank: int = 16) -> DataFrame:
     """Up to ``k`` product ids per customer that it has not bought, best ALS score first.
 
-    "Bought" covers the graph's purchases and, when given, the raw rows. The
-    item factors are handed to every task when their size is within
-    ``MAX_BROADCAST_FACTORS``; otherwise ALS's own blocked top-k is asked for
-    k plus the largest number of products any customer bought, which is
-    enough to leave k unbought ones for everybody.
+    "Bought" covers the graph's purchases and, when given, the raw rows. Blocks of
+    customers are scored against blocks of products, without those already bought,
+    and each customer's best of all blocks are kept.
     """
     spark = graph.bought.sparkSession
     pairs = buyer_pairs(graph)
@@ -177,32 +166,24 @@ def recommend_products(graph: PurchaseGraph, rows: DataFrame | None = None, k: i
     bought = pairs.select("customer_id", "product_id")
     if rows is not None:
         bought = bought.unionByName(rows.select("customer_id", "product_id")).distinct()
-    items = model.itemFactors
-    item_count = items.count()
-    if item_count * rank <= MAX_BROADCAST_FACTORS:
-        ship_package(spark)
-        local = items.orderBy("id").toPandas()
-        item_ids = local["id"].to_numpy(dtype=np.int64)
-        factors = np.stack(local["features"].to_numpy()).astype(np.float64)
-        users = model.userFactors.withColumnRenamed("id", "customer_id").join(
-            bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("bought")), "customer_id"
-        )
-        schema = T.StructType(
-            [
-                T.StructField("customer_id", T.LongType()),
-                T.StructField("product_id", T.LongType()),
-                T.StructField("rank", T.IntegerType()),
-                T.StructField("score", T.DoubleType()),
-            ]
-        )
-        return users.mapInPandas(lambda it: _top_unbought(it, item_ids, factors, k), schema)
-    most_bought = bought.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    wide = model.recommendForAllUsers(k + int(most_bought))
-    flat = wide.select(F.col("customer_id"), F.posexplode("recommendations").alias("pos", "rec")).select(
-        "customer_id", F.col("rec.product_id").cast("long").alias("product_id"), F.col("rec.rating").cast("double").alias("score")
-    )
-    unbought = flat.join(bought, ["customer_id", "product_id"], "left_anti")
-    window = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("product_id"))
-    return unbought.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k).select(
-        "customer_id", "product_id", F.col("rank").cast("int"), "score"
+    ship_package(spark)
+    users, items = model.userFactors, model.itemFactors
+    parts, blocks = (max(1, -(-table.count() // BLOCK_ROWS)) for table in (users, items))
+
+    def block(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(blocks)).cast("int").alias("block")
+
+    had = bought.select("customer_id", "product_id", block("product_id")).groupBy("customer_id", "block")
+    had = had.agg(F.collect_list("product_id").alias("bought"))
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
+    asked = users.select(F.col("id").cast("long").alias("customer_id"), "features", part, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    offered = items.select(F.col("id").cast("long").alias("product_id"), "features", block("id"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    found = (
+        asked.join(had, ["customer_id", "block"], "left")
+        .groupBy("block", "part")
+        .cogroup(offered.groupBy("block", "part"))
+        .applyInPandas(lambda own, other: _top_unbought(own, other, k), "customer_id long, product_id long, score double")
     )
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("product_id"))
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("customer_id", "product_id", "rank", "score")

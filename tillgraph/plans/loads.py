@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillgraph.operators import graph as graph_ops
 from tillgraph.operators import reports
 from tillgraph.operators.clean import check_loadable, clean_rows
+from tillgraph.operators.spelling import brand_repairs, repair_brands
 from tillgraph.session import new_work_folder
 from tillgraph.sources.graph_store import GraphStore
 from tillgraph.sources.tables import PurchaseGraph, read_purchase_rows, read_stored_graph
@@ -109,6 +110,16 @@ def load_batch(store: GraphStore, rows: DataFrame, match: str = "product_id", va
     return store.read()
 
 
+def load_with_repaired_brands(store: GraphStore, rows: DataFrame, repairs_path: str) -> PurchaseGraph:
+    """Merge raw rows after mending misspelt brands; the repairs made are written to a table of their own."""
+    check_loadable(rows)
+    clean = clean_rows(rows)
+    repairs = brand_repairs(clean)
+    repairs.write.mode("overwrite").parquet(repairs_path)
+    repairs = store.spark.read.schema(repairs.schema).parquet(repairs_path)
+    return load_batch(store, repair_brands(clean, repairs), validate=False)
+
+
 def _append_absent(store: GraphStore, table: str, incoming: DataFrame, narrow_on: str | None = None) -> None:
     """Append the distinct rows of ``incoming`` that the stored table does not hold.
 
