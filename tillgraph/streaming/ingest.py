@@ -65,10 +65,12 @@ def stream_csv_to_graph(
     log = BatchLog(spark, quarantine, conform_ops.PROBLEM_SCHEMA)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records = csv_exports.raw_records(batch)
-        problems = conform_ops.record_problems(records)
-        log.write(problems, batch_id)
-        quarantine_batch_load(store, records, log.read().where(F.col("batch_id") == batch_id), match=match)
+        records = csv_exports.raw_records(batch).persist()
+        try:
+            log.write(conform_ops.record_problems(records), batch_id)
+            quarantine_batch_load(store, records, log.read().where(F.col("batch_id") == batch_id), match=match)
+        finally:
+            records.unpersist()
 
     return start_for_each_batch(files, load, checkpoint, name="csv_to_graph")
 
