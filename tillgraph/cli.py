@@ -39,6 +39,9 @@ def load_graph(args: argparse.Namespace) -> None:
 
     spark = build_session(master=args.master, app_name="tillgraph-load")
     store = GraphStore(spark, args.graph)
+    if args.data and args.corrections:
+        loads.load_corrections(store, read_purchase_rows(spark, args.data))
+        return
     if args.data:
         loads.load_batch(store, read_purchase_rows(spark, args.data), match=args.match)
         return
@@ -63,6 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     load = commands.add_parser("load", help="merge sales into the graph kept in a folder")
     load.add_argument("--graph", required=True, help="folder of the graph; made by the first load")
     load.add_argument("--data", help="data folder whose purchase_rows are loaded")
+    load.add_argument("--corrections", action="store_true", help="sales in --data replace their stored versions")
     load.add_argument("--exports", help="folder of CSV exports to load")
     load.add_argument("--workbooks", help="folder of workbooks to load; needs --quarantine")
     load.add_argument("--quarantine", help="write invalid fields of files here and load the other records")
@@ -74,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("load needs either --data or files (--exports, --workbooks)")
         if args.data and args.quarantine or args.workbooks and not args.quarantine:
             parser.error("--quarantine goes with files, and --workbooks needs it")
+        if args.corrections and (not args.data or args.match != "product_id"):
+            parser.error("--corrections goes with --data and the default --match")
         load_graph(args)
         return
 

@@ -120,6 +120,18 @@ def maybe_among(rows: DataFrame, others: DataFrame, column: str, values: int) ->
     return looked_up.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
 
 
+def replace_sales(stored: DataFrame, sales: DataFrame, edges: DataFrame) -> DataFrame:
+    """The stored edges, with those of every transaction id in ``sales`` replaced by ``edges``.
+
+    Stored edges outside the sales' range of ids take no part in the join.
+    """
+    ids = sales.select("transaction_id").distinct()
+    span = ids.agg(F.min("transaction_id").alias("low"), F.max("transaction_id").alias("high")).first()
+    inside = F.coalesce(F.col("transaction_id").between(span["low"], span["high"]), F.lit(False))
+    others = stored.where(inside).join(ids, "transaction_id", "left_anti").select(*stored.columns)
+    return stored.where(~inside).unionByName(others).unionByName(edges)
+
+
 def merge_rows(existing: DataFrame, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``existing`` plus the absent rows of ``incoming``."""
     return existing.unionByName(insert_absent(existing, incoming, keys))

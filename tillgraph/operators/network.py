@@ -1,9 +1,8 @@
 """Network analytics on the customer-product purchase graph.
 
-Product-product figures (common buyers, PageRank's two-step transitions)
-are sums over customers of products of per-customer weights: entries of
-AᵀB for customer-by-product matrices A and B. They are computed as block
-matrix products. Customers are hashed into blocks of bounded size; within a
+Product-product figures (common buyers) are sums over customers of products
+of per-customer weights: entries of AᵀB for customer-by-product matrices A and
+B. They are computed as block matrix products. Customers are hashed into blocks of bounded size; within a
 block AᵀB is accumulated with numpy over chunks of customers, one output tile
 of products at a time, so memory per task is bounded whatever the numbers of
 customers and products; only the non-zero product-pair sums leave the task,
@@ -11,9 +10,8 @@ to be added up by a Spark aggregation.
 No per-customer list of pairs is ever produced, so a customer who bought
 every product costs one dense row, not a quadratic fan-out of join rows.
 
-Iterative algorithms (connected components, PageRank) run one Spark job
-per round and cut lineage with reliable checkpoints in the shared
-checkpoint folder.
+Iterative algorithms (connected components, PageRank) cut lineage with
+tables written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from pyspark.sql.window import Window
 
 from tillgraph.operators.components import connected_components
 from tillgraph.operators.graph import edges_with_stored_product, with_stored_customer
-from tillgraph.session import checkpoint_folder, ship_package
+from tillgraph.session import new_work_folder, ship_package
 from tillgraph.sources.tables import PurchaseGraph
 
 # Target number of (customer, product) entries per block, and the largest
@@ -36,7 +34,6 @@ BLOCK_ENTRIES = 200_000
 TILE = 2_048
 # Largest customers x products chunk matrix built at once (4M doubles, 32 MB).
 CHUNK_CELLS = 4_000_000
-CHECKPOINT_EVERY = 10
 
 
 def buyer_pairs(graph: PurchaseGraph) -> DataFrame:
@@ -156,12 +153,6 @@ def jaccard_neighbours(graph: PurchaseGraph, k: int = 10) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame, round_number: int) -> DataFrame:
-    if round_number % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def customer_components(graph: PurchaseGraph) -> DataFrame:
     """Connected communities of customers linked through the product ids they bought.
 
@@ -182,76 +173,81 @@ def customer_components(graph: PurchaseGraph) -> DataFrame:
     return labels.join(sizes, "component_id").select("customer_id", "component_id", "component_customers")
 
 
-def _iterate_product_ranks(
-    two_step: DataFrame, base: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """Product ranks by distributed power iteration on the two-step matrix."""
-    ranks = base.select("product_id", (F.col("base") / (1 - damping * damping)).alias("rank")).checkpoint(eager=True)
-    round_number = 0
-    while True:
-        round_number += 1
-        flowed = (
-            two_step.join(ranks.select(F.col("product_id").alias("a"), "rank"), "a")
-            .groupBy(F.col("b").alias("product_id"))
-            .agg(F.sum(F.col("value") * F.col("rank")).alias("flow"))
-        )
-        updated = base.join(flowed, "product_id", "left").select(
-            "product_id", (F.col("base") + F.lit(damping * damping) * F.coalesce("flow", F.lit(0.0))).alias("rank")
-        )
-        updated = _checkpointed(updated, round_number)
-        moved = updated.join(ranks.withColumnRenamed("rank", "old"), "product_id").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved")
-        ).first()["moved"]
-        ranks.unpersist()
-        ranks = updated
-        if moved is None or moved < tolerance:
-            return ranks
-
-
-def pagerank(graph: PurchaseGraph, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """PageRank of customers and product ids in the undirected, purchase-weighted graph.
-
-    Customers only link to products and back, so two steps of the walk from
-    product to product form a product-by-product matrix M (a block matrix
-    product over customers). Product ranks solve (I - d²Mᵀ) r = base by power
-    iteration, which gains a factor of damping² per round and thus always ends. Customer ranks then follow in one distributed step.
-    Rounds stop when no product rank moves by more than ``tolerance``
-    relative to its value; the remaining error is then below
-    tolerance × damping² / (1 - damping²), about 2.6 × tolerance.
-    """
-    spark = graph.bought.sparkSession
-    checkpoint_folder(spark)
-    pairs = buyer_pairs(graph)
-    customer_weight = pairs.groupBy("customer_id").agg(F.sum("weight").alias("wc"))
-    product_weight = pairs.groupBy("product_id").agg(F.sum("weight").alias("wp"))
-    steps = (
-        pairs.join(customer_weight, "customer_id")
-        .join(product_weight, "product_id")
+def _shares(pairs: DataFrame) -> DataFrame:
+    """Purchase links with the part of each end's purchases that they hold."""
+    customers = pairs.groupBy("customer_id").agg(F.sum("weight").alias("wc"))
+    products = pairs.groupBy("product_id").agg(F.sum("weight").alias("wp"))
+    return (
+        pairs.join(customers, "customer_id")
+        .join(products, "product_id")
         .select(
             "customer_id",
             "product_id",
+            "weight",
             (F.col("weight") / F.col("wp")).alias("from_product"),
             (F.col("weight") / F.col("wc")).alias("from_customer"),
         )
-        .checkpoint(eager=True)
     )
-    counts = steps.agg(F.countDistinct("customer_id").alias("c"), F.countDistinct("product_id").alias("p")).first()
-    nodes = counts["c"] + counts["p"]
-    teleport = (1.0 - damping) / nodes
-
-    # M(q, p): probability of going from product q to product p in two steps.
-    two_step = pair_sums(steps, "from_product", "from_customer", diagonal=True).checkpoint(eager=True)
-    reach = steps.groupBy("product_id").agg(F.sum("from_customer").alias("reach"))
-    base = reach.select(
-        "product_id", (F.lit(teleport) + F.lit(damping * teleport) * F.col("reach")).alias("base")
-    ).checkpoint(eager=True)
-
-    ranks = _iterate_product_ranks(two_step, base, damping, tolerance)
-    customer_ranks = (
-        steps.join(ranks, "product_id")
-        .groupBy("customer_id")
-        .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("rank") * F.col("from_product"))).alias("rank"))
+
+
+def _passed_on(links: DataFrame, ranks: DataFrame, source: str, target: str, teleport: float, damping: float) -> DataFrame:
+    """Ranks of the ``target`` nodes after one step of the walk from the ``source`` nodes."""
+    flow = F.sum(F.col("rank") * F.col(f"from_{source}"))
+    return (
+        links.join(ranks, f"{source}_id")
+        .groupBy(f"{target}_id")
+        .agg((F.lit(teleport) + F.lit(damping) * flow).alias("rank"))
     )
-    return customer_ranks.select(F.lit("customer").alias("node_type"), F.col("customer_id").alias("node_id"), "rank").unionByName(
+
+
+def pagerank(graph: PurchaseGraph, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """PageRank of customers and product ids in the undirected, purchase-weighted graph.
+
+    Customers only link to products and back, so a round is two steps over the
+    purchase links: product ranks give customer ranks, and these give new product
+    ranks. Nothing larger than the links is ever stored. Two steps of this walk shrink
+    any error by a factor between 0 and damping², a range known beforehand, so
+    Chebyshev iteration applies: it reaches the result in about 15 rounds where plain
+    repetition takes 40, whatever the graph. It stops when no product rank moves by
+    more than ``tolerance`` relative to its value.
+    """
+    spark = graph.bought.sparkSession
+    folder = new_work_folder(spark, "pagerank")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    links = stored(_shares(stored(buyer_pairs(graph), "pairs")), "links")
+    totals = links.agg(
+        F.count_distinct("customer_id").alias("c"), F.count_distinct("product_id").alias("p"), F.sum("weight").alias("w")
+    ).first()
+    teleport = (1.0 - damping) / max(1, totals["c"] + totals["p"])
+    # The start, each product's share of the purchases, is near the result.
+    share = F.lit(teleport) + F.lit(damping / 2 / (totals["w"] or 1)) * F.sum("weight")
+    ranks = stored(links.groupBy("product_id").agg(share.alias("rank"), F.lit(0.0).alias("step")), "ranks-0")
+
+    middle, reach = 1 - damping**2 / 2, damping**2 / 2
+    pace, number, moved = 0.0, 0, 1.0
+    while moved > tolerance:
+        customers = _passed_on(links, ranks, "product", "customer", teleport, damping)
+        after = _passed_on(links, customers, "customer", "product", teleport, damping).withColumnRenamed("rank", "after")
+        if number:
+            faster = 1 / (2 * middle / reach - pace)
+            keep, gain, pace = faster * pace, 2 * faster / reach, faster
+        else:
+            keep, gain, pace = 0.0, 1 / middle, reach / middle
+        step = F.lit(keep) * F.col("step") + F.lit(gain) * (F.col("after") - F.col("rank"))
+        updated = ranks.join(after, "product_id").select("product_id", (F.col("rank") + step).alias("rank"), step.alias("step"))
+        number += 1
+        ranks = stored(updated, f"ranks-{number}")
+        state = ranks.agg(F.max(F.abs(F.col("step")) / F.col("rank")).alias("moved"), F.sum("rank").alias("total")).first()
+        moved = state["moved"] or 0.0
+
+    # What all products hold together is known exactly.
+    total = teleport * (totals["p"] + damping * totals["c"]) / (1 - damping**2)
+    ranks = ranks.select("product_id", (F.col("rank") * F.lit(total / (state["total"] or 1.0))).alias("rank"))
+    customers = _passed_on(links, ranks, "product", "customer", teleport, damping)
+    return customers.select(F.lit("customer").alias("node_type"), F.col("customer_id").alias("node_id"), "rank").unionByName(
         ranks.select(F.lit("product").alias("node_type"), F.col("product_id").alias("node_id"), "rank")
     )

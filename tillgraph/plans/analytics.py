@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgraph.operators import forecast, learning, network, paths, sketches
+from tillgraph.operators import forecast, history, learning, network, paths, retention, sketches
+from tillgraph.operators.clean import current_sales
 from tillgraph.plans.graph_reports import PURCHASES_SQL
+from tillgraph.plans.raw_rows import CURRENT_SALES_SQL
 from tillgraph.sources.tables import read_purchase_rows, read_stored_graph
 
 _BUYERS = f"WITH buyers AS (SELECT DISTINCT customer_id, product_id FROM ({PURCHASES_SQL}) p)\n"
@@ -36,6 +38,26 @@ SELECT a AS product_id, b AS neighbour_id, CAST(rank AS INTEGER) AS rank, jaccar
 """
 
 
+SALE_HISTORY_FEATURES_SQL = f"""
+WITH sales AS (
+  SELECT *, CASE WHEN regexp_full_match(transaction_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                 THEN TRY_CAST(transaction_date AS DATE) END AS day
+  FROM ({CURRENT_SALES_SQL}) c)
+SELECT s.transaction_id,
+       CASE WHEN s.day IS NOT NULL THEN (SELECT COUNT(*) FROM sales e
+         WHERE e.customer_id = s.customer_id AND e.day < s.day) END AS customer_sales,
+       CAST(s.day - (SELECT MAX(e.day) FROM sales e
+         WHERE e.customer_id = s.customer_id AND e.day < s.day) AS INTEGER) AS days_since_last,
+       CASE WHEN s.day IS NOT NULL THEN COALESCE((SELECT CAST(SUM(CAST(e.standard_cost AS DECIMAL(18,6))) AS DOUBLE) FROM sales e
+         WHERE e.customer_id = s.customer_id AND e.day < s.day AND e.day >= s.day - 90), 0) END AS customer_spend_90,
+       CASE WHEN s.day IS NOT NULL THEN (SELECT COUNT(*) FROM sales e
+         WHERE e.product_id = s.product_id AND e.day < s.day AND e.day >= s.day - 90) END AS product_sales_90,
+       CASE WHEN s.day IS NOT NULL THEN EXISTS (SELECT 1 FROM sales e
+         WHERE e.customer_id = s.customer_id AND e.product_id = s.product_id AND e.day < s.day) END AS bought_before
+FROM sales s
+"""
+
+
 def approx_distinct_customers_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct customers per product id over all raw rows."""
     return sketches.approx_customers_per_product(read_purchase_rows(spark, base_dir))
@@ -103,3 +125,15 @@ def purchase_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shortest paths of up to six purchases from the first customer, without the counter-sale account."""
     links = paths.purchase_links(read_stored_graph(spark, base_dir), leave_out=[1])
     return paths.purchase_paths(links, links.agg(F.min("customer_id")).first()[0], max_steps=6)
+
+
+def sale_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each sale's customer and product had done on earlier days, as features for models."""
+    return history.sale_history(current_sales(read_purchase_rows(spark, base_dir)))
+
+
+def repurchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's chance to buy in the last 90 days of the raw rows, learned from the rows before them."""
+    rows = read_purchase_rows(spark, base_dir)
+    last = forecast.latest_date(rows) or dt.date.min + dt.timedelta((retention.LESSONS + 1) * retention.DAYS)
+    return retention.repurchase_chances(rows, last - dt.timedelta(retention.DAYS - 1))

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgraph.operators import graph as graph_ops
 from tillgraph.operators import reports
-from tillgraph.operators.clean import check_loadable, clean_rows
+from tillgraph.operators.clean import check_loadable, clean_rows, current_sales
 from tillgraph.operators.spelling import brand_repairs, repair_brands
+from tillgraph.plans.raw_rows import CURRENT_SALES_SQL
+from tillgraph.schema import LOADER_COLUMNS
 from tillgraph.session import new_work_folder
 from tillgraph.sources.graph_store import GraphStore
 from tillgraph.sources.tables import PurchaseGraph, read_purchase_rows, read_stored_graph
@@ -93,6 +95,17 @@ SELECT customer_id, product_id, brand, product_line, transaction_id, transaction
 
 GRAPH_STORE_ROUND_TRIP_SQL = "SELECT * FROM bought_edges"
 
+CORRECTED_GRAPH_LOAD_SQL = f"""
+WITH sales AS ({CURRENT_SALES_SQL}),
+variants AS (SELECT product_id, brand, product_line FROM product_nodes
+             UNION SELECT product_id, brand, product_line FROM sales)
+SELECT * FROM bought_edges WHERE transaction_id NOT IN (SELECT transaction_id FROM sales)
+UNION
+SELECT s.customer_id, v.product_id, v.brand, v.product_line, s.transaction_id, s.transaction_date,
+       s.online_order, s.order_status, s.list_price, s.standard_cost
+FROM sales s JOIN variants v ON s.product_id = v.product_id
+"""
+
 
 def load_batch(store: GraphStore, rows: DataFrame, match: str = "product_id", validate: bool = True) -> PurchaseGraph:
     """Merge typed raw rows into the stored graph and return the stored graph.
@@ -110,6 +123,26 @@ def load_batch(store: GraphStore, rows: DataFrame, match: str = "product_id", va
     return store.read()
 
 
+def load_corrections(store: GraphStore, rows: DataFrame) -> PurchaseGraph:
+    """Merge raw rows newer than the store, so that each sale counts in its latest version only.
+
+    The latest version of every sale in ``rows`` replaces all stored edges of that
+    sale; absent customers and product variants are added and none is removed. Edges
+    change in one step at the end, so a run repeated after a stop, or the same batch
+    loaded again, ends with the same graph.
+    """
+    check_loadable(rows)
+    sales = current_sales(rows).select(*LOADER_COLUMNS)
+    folder = new_work_folder(store.spark, "corrections")
+    sales.write.parquet(folder)
+    sales = store.spark.read.schema(sales.schema).parquet(folder)
+    _append_absent(store, "customers", graph_ops.customer_nodes(sales))
+    _append_absent(store, "products", graph_ops.product_nodes(sales))
+    edges = graph_ops.bought_edges(sales, store.read_table("products"))
+    store.replace_table("bought", graph_ops.replace_sales(store.read_table("bought"), sales, edges))
+    return store.read()
+
+
 def load_with_repaired_brands(store: GraphStore, rows: DataFrame, repairs_path: str) -> PurchaseGraph:
     """Merge raw rows after mending misspelt brands; the repairs made are written to a table of their own."""
     check_loadable(rows)
@@ -174,6 +207,12 @@ def graph_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_batch(store, read_purchase_rows(spark, base_dir)).bought
 
 
+def corrected_graph_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the raw rows into a copy of the stored graph, corrected sales replacing their earlier version; the edges."""
+    store = copy_graph(spark, read_stored_graph(spark, base_dir), "corrected-load")
+    return load_corrections(store, read_purchase_rows(spark, base_dir)).bought
+
+
 def incremental_average_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-customer spend report of the stored graph after merging the raw rows into it."""
     store = copy_graph(spark, read_stored_graph(spark, base_dir), "incremental-report")

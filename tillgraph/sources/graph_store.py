@@ -4,10 +4,17 @@ Tables are only ever appended to: a load writes the absent rows of a batch
 as new files and re-reads the table before the next step, so a rerun after a
 stop adds exactly what is still missing. Reads always use the declared
 schemas, so an empty or absent table reads as an empty, typed table.
+
+Where stored rows must change, the table gets a new version beside the old one
+(``bought_edges-v1``, ``-v2`` ...). A version counts once it is complete, so a
+stopped job leaves the table as it was. Older versions stay for jobs that still
+read them; whoever keeps the store may delete them.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgraph.schema import BOUGHT_SCHEMA, CUSTOMERS_SCHEMA, PRODUCTS_SCHEMA
@@ -28,6 +35,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _versions(spark: SparkSession, pattern: str) -> list[int]:
+    """The numbers of the table versions whose files match a pattern."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [re.search(r"-v([0-9]+)(/_SUCCESS)?$", status.getPath().toString()) for status in fs.globStatus(hadoop_path) or []]
+    return [int(match[1]) for match in found if match]
+
+
 def _sorted(table: str, rows: DataFrame) -> DataFrame:
     """Edge files are written sorted by transaction id within each file, so
     their row groups carry narrow id ranges that filters on the id can skip."""
@@ -42,7 +57,10 @@ class GraphStore:
         self.path = path.rstrip("/")
 
     def table_path(self, table: str) -> str:
-        return f"{self.path}/{TABLES[table][0]}"
+        """Folder of the table's latest complete version."""
+        first = f"{self.path}/{TABLES[table][0]}"
+        complete = _versions(self.spark, f"{first}-v*/_SUCCESS")
+        return f"{first}-v{max(complete)}" if complete else first
 
     def has_table(self, table: str) -> bool:
         """Whether the table has been written at all (a metadata check, no job)."""
@@ -81,3 +99,8 @@ class GraphStore:
             rows = rows.distinct()
         _sorted(table, rows).write.mode("overwrite").parquet(self.table_path(table))
 
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Store ``rows``, which may be read from the table itself, as its next version."""
+        first = f"{self.path}/{TABLES[table][0]}"
+        number = max(_versions(self.spark, f"{first}-v*"), default=0) + 1
+        _sorted(table, rows.select(*[f.name for f in TABLES[table][1].fields])).write.parquet(f"{first}-v{number}")
