@@ -35,6 +35,8 @@ BANDS, ROWS = 32, 5
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
 # Shingles signed at once: bounds memory however long a text is, and fits a processor cache.
 _AT_ONCE = 2048
+# At most this many sets can each hold more than the same fraction of all documents.
+_COMMON_SETS = 10_000
 _BLOCK_MEMBERS = 500
 
 
@@ -247,7 +249,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     signed = stored(signatures(docs), "signatures")
-    first = signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    first = signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     entries = (
         signed.join(first.select(F.col("first").alias("doc_id")), "doc_id")
         .select("doc_id", "n_shingles", "sketch", F.explode("bands").alias("band"))
@@ -279,10 +281,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         groups = stored(connected_components(links), f"groups-{number}")
 
     # Every document's set, the set's first document, and that one's group.
-    components = first.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
-        "set_id", F.coalesce("component", "first").alias("component_id")
+    components = stored(
+        first.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
+            "set_id", F.coalesce("component", "first").alias("component_id"), "copies"
+        ),
+        "components",
     )
-    return signed.join(components, "set_id", "left").select(
+    # Sets with very many copies are few by their definition, so they need no shuffle of their copies.
+    common = F.broadcast(components.where(F.col("copies") > signed.count() / _COMMON_SETS).drop("copies"))
+    signed = signed.select("doc_id", "n_shingles", "set_id")
+    texts_with_set = signed.where("set_id is not null")
+    labelled = (
+        texts_with_set.join(common, "set_id")
+        .unionByName(texts_with_set.join(common, "set_id", "left_anti").join(components.drop("copies"), "set_id", "left"))
+        .unionByName(signed.where("set_id is null").withColumn("component_id", F.lit(None).cast("long")))
+    )
+    return labelled.select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
