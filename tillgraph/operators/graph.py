@@ -3,7 +3,8 @@
 The graph is three tables: customer nodes keyed by ``customer_id``, product
 nodes keyed by the whole variant ``(product_id, brand, product_line)`` and
 BOUGHT edges keyed by all ten of their columns. The graph only grows: rows
-are inserted when absent and never updated.
+are inserted when absent and never updated, except where corrected sales replace
+their earlier version (``replace_sales``).
 
 Matching modes for edges:
 
