@@ -84,3 +84,14 @@ def test_exports_and_workbooks_load_as_one_batch(spark, tmp_path):
             (".csv", 3, "customer_id", "missing"),
             ("xlsx", 4, "transaction_id", "not_whole_number"),
         ]
+
+
+def test_erasing_customers_of_a_data_folder(spark, sf001, tmp_path):
+    (tmp_path / "ids.txt").write_text("1\n\n -7 \n")
+    erase = ["erase", "--data", sf001, "--requests", str(tmp_path / "ids.txt"), "--output"]
+    main([*erase, str(tmp_path / "kept")])
+    (row,) = spark.read.parquet(str(tmp_path / "kept" / "erasure_report.parquet")).collect()
+    assert row.customer_id == 1 and row.raw_rows > 0
+    (tmp_path / "ids.txt").write_text("1\nseven\n")
+    with pytest.raises(Exception, match="seven"):
+        main([*erase, str(tmp_path / "again")])

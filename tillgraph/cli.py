@@ -1,9 +1,10 @@
-"""Command line: list the jobs, run one over a data folder, or load sales into a lasting graph.
+"""Command line: list the jobs, run one over a data folder, load sales into a lasting graph, erase customers.
 
     python -m tillgraph list
     python -m tillgraph run total_spent --data /data/retail --show 20
     python -m tillgraph run graph_incremental_load --data /data/retail --output /out/edges
     python -m tillgraph load --graph /graphs/retail --exports /landing/2017-05
+    python -m tillgraph erase --data /data/retail --requests ids.txt --output /data/retail-erased
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from tillgraph.plans import analytics, files, graph_reports, ingest, loads, maintained_reports, raw_rows
+from tillgraph.plans import analytics, erasure, files, graph_reports, ingest, loads, maintained_reports, raw_rows
 from tillgraph.sources.csv_exports import raw_records, read_export_files
 from tillgraph.sources.graph_store import GraphStore
 from tillgraph.sources.tables import read_purchase_rows
@@ -53,6 +54,16 @@ def load_graph(args: argparse.Namespace) -> None:
         files.load_exports(store, raw_records(read_export_files(spark, args.exports)), match=args.match)
 
 
+def erase(args: argparse.Namespace) -> None:
+    """Write the data folder anew without the customers whose ids the request file lists."""
+    from tillgraph.session import build_session
+
+    spark = build_session(master=args.master, app_name="tillgraph-erase")
+    # A line that is no id stops the job: nobody's request is passed over.
+    requests = spark.read.text(args.requests).where("trim(value) != ''").selectExpr("bigint(trim(value)) AS customer_id")
+    erasure.erase_customers(spark, args.data, requests, args.output).orderBy("customer_id").show(args.show, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillgraph", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -72,6 +83,12 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--quarantine", help="write invalid fields of files here and load the other records")
     load.add_argument("--match", choices=["product_id", "variant"], default="product_id")
     load.add_argument("--master", default=None, help="Spark master; default: the submitting environment's")
+    remove = commands.add_parser("erase", help="write a data folder anew without some customers")
+    remove.add_argument("--data", required=True, help="folder holding the tables")
+    remove.add_argument("--requests", required=True, help="text file with one customer id a line")
+    remove.add_argument("--output", required=True, help="new folder for the tables and the report")
+    remove.add_argument("--master", default=None, help="Spark master; default: the submitting environment's")
+    remove.add_argument("--show", type=int, default=20, help="rows of the report to print")
     args = parser.parse_args(argv)
     if args.command == "load":
         if bool(args.data) == bool(args.exports or args.workbooks):
@@ -82,6 +99,9 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("--corrections goes with --data and the default --match")
         load_graph(args)
         return
+    if args.command == "erase":
+        erase(args)
+        return
 
     available = jobs()
     if args.command == "list":

@@ -131,7 +131,7 @@ def _resolve(target: str) -> str:
     return posixpath.normpath(posixpath.join("xl", target))
 
 
-def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str, str | None, bool]:
+def locate_sheet(archive: zipfile.ZipFile, sheet: str) -> tuple[str, str | None, bool]:
     """The sheet part, the shared-strings part and whether dates use the 1904 system."""
     workbook = ET.fromstring(archive.read("xl/workbook.xml"))
     properties = workbook.find(f"{_MAIN}workbookPr")
@@ -197,7 +197,7 @@ def sheet_rows(content: bytes, sheet: str = SHEET) -> Iterator[tuple[int, dict[i
     """(row number, {column index: value}) for every row of the named sheet holding a cell."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     names = set(archive.namelist())
-    sheet_part, strings_part, date1904 = _locate(archive, sheet)
+    sheet_part, strings_part, date1904 = locate_sheet(archive, sheet)
     strings = _shared_strings(archive, strings_part if strings_part in names else None)
     date_styles = _date_styles(archive, names)
     epoch = EPOCH_1904 if date1904 else EPOCH_1900
