@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +93,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with surrogates in place of personal data, and what was replaced."""
-    # Whoever runs this on real texts sets a key of their own.
-    key = os.environ.get("SURROGATE_KEY", "tillgraph")
+    """All documents with surrogates in place of personal data, and what was replaced.
+
+    The environment variable SURROGATE_KEY keeps surrogates the same from run to run. Without
+    it each run draws a key that nobody knows, so no one can test guesses against the texts.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return surrogates.replace_personal_data(_table(spark, folder, "documents"), key).select("doc_id", "text", "replaced")
 
 

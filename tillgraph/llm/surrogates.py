@@ -3,7 +3,7 @@
 Found: e-mail and IPv4 addresses, telephone and payment card numbers, social
 security numbers, and names behind a form of address. Every distinct value gets
 a surrogate of its own kind derived from a secret key: digits for digits in the
-same format, a valid check digit for a card. A name is replaced word by word, a
+same format, a valid check digit for a card, a telephone number of the same country. A name is replaced word by word, a
 given name by one of the same gender, and so are all other mentions of its words
 in the same document: full name, surname and given name still belong together.
 The same value, however formatted, has the same surrogate everywhere; different
@@ -82,6 +82,11 @@ NUMBERS = "|".join(
     ]
 )
 PATTERN = rf"{NUMBERS}|(?<![\p{{L}}\p{{N}}_]){_TITLED}{_NAME}"
+# What a number's digits begin with and its surrogate keeps: 0 and the first digit of an area code,
+# the first digit of a Spanish number, or a country code.
+_COUNTRY = r"^(?:0\d|[6-9](?=\d{8}$)|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Draws after which a telephone number may leave its country: there, nearly all numbers are taken.
+_DRAWS_AT_HOME = 40
 KINDS = ["email", "phone", "card", "ssn", "ip", "name"]
 
 
@@ -139,6 +144,16 @@ def _syllables(script: str, stream: Column, number: Column) -> Column:
     return F.array_join(F.slice(picked, 5, number), "")
 
 
+def _telephone(value: Column, digits: Column) -> Column:
+    """A number of the same country and length; area codes and exchanges begin with 2 to 9."""
+    size, country = F.length(value), F.regexp_extract(value, _COUNTRY, 0)
+    number = F.concat(country, F.substr(digits, F.lit(1), size - F.length(country)))
+    area = F.length(country) + 1
+    for at in (area, F.greatest(area, size - 6)):
+        number = F.overlay(number, F.translate(F.substr(number, at, F.lit(1)), "01", "89"), at)
+    return number
+
+
 def _drawn(key: str, kind: Column, value: Column, turn: Column) -> Column:
     """The surrogate of a canonical value at the given draw."""
     stream = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, turn.cast("string")), 256)
@@ -155,9 +170,10 @@ def _drawn(key: str, kind: Column, value: Column, turn: Column) -> Column:
     for group, given in GIVEN.items():
         own = F.concat(_pick(given, stream, 1), _syllables(group.split()[1], stream, turn))
         name = F.when(value.startswith(f"{group} "), own).otherwise(name)
+    same_start = F.concat(F.substr(value, F.lit(1), F.lit(1)), F.substr(digits, F.lit(1), size - 1))
     return (
-        # A number keeps its first digit: country code or issuer.
-        F.when(kind.isin("phone", "ssn"), F.concat(F.substr(value, F.lit(1), F.lit(1)), F.substr(digits, F.lit(1), size - 1)))
+        F.when((kind == "phone") & (turn < _DRAWS_AT_HOME), _telephone(value, digits))
+        .when(kind.isin("phone", "ssn"), same_start)
         .when(kind == "card", F.concat(card, check.cast("string")))
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "email", F.concat(F.substr(letters, F.lit(1), F.lit(10)), F.lit("@example.org")))
