@@ -88,6 +88,24 @@ def test_nearest_with_ties_and_outliers(spark, kind):
     assert [(r["query_id"], r["vec_id"]) for r in found] == expected
 
 
+def test_nearest_over_several_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 50)
+    spread = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in spread}
+    rows = np.random.default_rng(4).normal(size=(400, 6))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    try:
+        for key, value in spread.items():
+            spark.conf.set(key, value)
+        found = vector_search.nearest(table, table.where("vec_id % 4 = 0"), k=5).orderBy("query_id", "rank").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    scores = rows[::4] @ rows.T
+    scores[np.arange(100), np.arange(0, 400, 4)] = -np.inf
+    assert [r["vec_id"] for r in found] == np.argsort(-scores, axis=1)[:, :5].ravel().tolist()
+
+
 def test_training_does_not_depend_on_partitions(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(page_text, "train", lambda pages: seen.append([own[0].text for own in pages]))

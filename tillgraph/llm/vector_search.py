@@ -158,7 +158,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, relax: float =
     blocks = max(1, -(-asked.count() // SHARD_ROWS))
 
     def dealt(table: DataFrame, own_key: str, own_parts: int, other_key: str, other_parts: int) -> DataFrame:
-        place = F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).alias(own_key)
+        # Both tables must deal by keys of one type: Spark hashes an int and a long of equal value differently.
+        place = F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int").alias(own_key)
         return table.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other_key))
 
     found = (
