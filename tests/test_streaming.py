@@ -105,6 +105,16 @@ def test_first_arrivals_and_alerts_fire_once(spark, landing, odd):
     assert_same_rows(rows_of_spark(monitors.new_customer_alerts_result(spark, out_a)), rows_of_spark(want_a))
 
 
+def test_emit_once_streams_call_no_python_per_key(spark, landing, capsys):
+    _, folder, _, tmp = landing
+    rows = monitors.purchase_row_stream(spark, folder)
+    for query in (monitors.stream_first_arrivals(rows, str(tmp / "first"), str(tmp / "ck_f")),):
+        run_until_drained(query)
+        query.explain()
+        plan = capsys.readouterr().out
+        assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_default_load_lies_between_variant_and_full_fan_out(spark, landing):
     rows, folder, hidden, tmp = landing
     store = GraphStore(spark, str(tmp / "graph"))

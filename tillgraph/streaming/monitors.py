@@ -201,20 +201,30 @@ def _emit_first(key_columns: list[str]):
     return emit
 
 
+def _first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key once, in the first batch that holds it, with its earliest ``loaded_at`` there.
+
+    State keeps per key the times of the first and the latest batch with a row of it. They are
+    equal only in the first; a batch run again after a stop has the time it had before.
+    """
+    arrival = F.struct("loaded_at", "source_file")
+    grouped = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(
+        F.min(arrival).alias("first"), F.min("batch_time").alias("began"), F.max("batch_time").alias("latest")
+    )
+    return grouped.where("began = latest").select(
+        *keys, F.col("first.loaded_at").alias("first_loaded_at"), F.col("first.source_file").alias("first_source_file")
+    )
+
+
 def stream_first_arrivals(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Each distinct filled sale once, with the time and file of its first arrival.
 
-    Per-sale state records that the sale was emitted; the batch holding its
-    first arrival emits it with the earliest ``loaded_at`` of its rows there
-    (smallest file name on a tie), and it is never emitted again.
+    The batch holding a sale's first arrival emits it with the earliest ``loaded_at``
+    of its rows there (smallest file name on a tie), and it is never emitted again.
     """
-    ship_package(rows.sparkSession)
     filled = fill_all(rows.select(*LOADER_COLUMNS, "source_file", "loaded_at"))
-    first = filled.groupBy(*LOADER_COLUMNS).applyInPandasWithState(
-        _emit_first(LOADER_COLUMNS), FIRST_ARRIVAL_SCHEMA, _EMITTED, "append", GroupStateTimeout.NoTimeout
-    )
     log = BatchLog(rows.sparkSession, output, FIRST_ARRIVAL_SCHEMA)
-    return start_for_each_batch(first, log.write, checkpoint, name="first_arrivals")
+    return _update_log(_first_rows(filled, LOADER_COLUMNS), log, checkpoint, "first_arrivals")
 
 
 def first_arrivals_result(spark: SparkSession, output: str) -> DataFrame:
