@@ -105,10 +105,14 @@ def test_first_arrivals_and_alerts_fire_once(spark, landing, odd):
     assert_same_rows(rows_of_spark(monitors.new_customer_alerts_result(spark, out_a)), rows_of_spark(want_a))
 
 
-def test_emit_once_streams_call_no_python_per_key(spark, landing, capsys):
+def test_emit_once_streams_call_no_python_per_key(spark, landing, odd, capsys):
     _, folder, _, tmp = landing
     rows = monitors.purchase_row_stream(spark, folder)
-    for query in (monitors.stream_first_arrivals(rows, str(tmp / "first"), str(tmp / "ck_f")),):
+    customers = read_stored_graph(spark, odd).customers
+    for query in (
+        monitors.stream_first_arrivals(rows, str(tmp / "first"), str(tmp / "ck_f")),
+        monitors.stream_new_customer_alerts(rows, customers, str(tmp / "alerts"), str(tmp / "ck_a")),
+    ):
         run_until_drained(query)
         query.explain()
         plan = capsys.readouterr().out

@@ -15,20 +15,15 @@ state store.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillgraph.functions.columns import MONEY_TYPE, utc_date
 from tillgraph.operators.audits import LATE_AFTER_DAYS, with_delay_days
 from tillgraph.operators.clean import clean_rows, fill_all
 from tillgraph.schema import CLEAN_SCHEMA, LOADER_COLUMNS, PURCHASE_ROWS_SCHEMA
-from tillgraph.session import ship_package
 from tillgraph.streaming.batch_log import BatchLog, start_for_each_batch
 
 
@@ -176,29 +171,6 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
     CLEAN_SCHEMA.fields
     + [T.StructField("first_loaded_at", T.TimestampType()), T.StructField("first_source_file", T.StringType())]
 )
-_EMITTED = T.StructType([T.StructField("emitted", T.BooleanType())])
-
-
-def _emit_first(key_columns: list[str]):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            first = pdf.sort_values(["loaded_at", "source_file"], kind="stable").iloc[0]
-            if best is None or (first["loaded_at"], first["source_file"]) < (best["loaded_at"], best["source_file"]):
-                best = first
-        if best is None:
-            return
-        state.update((True,))
-        row = dict(zip(key_columns, key))
-        row["first_loaded_at"] = best["loaded_at"]
-        row["first_source_file"] = best["source_file"]
-        yield pd.DataFrame([row])
-
-    return emit
 
 
 def _first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -246,15 +218,11 @@ def stream_new_customer_alerts(rows: DataFrame, customers: DataFrame, output: st
     The stored customers are a static table joined to each batch; per-customer
     state makes every alert fire once, also across restarts.
     """
-    ship_package(rows.sparkSession)
     unknown = rows.select("customer_id", "source_file", "loaded_at").join(
         customers.select("customer_id"), "customer_id", "left_anti"
     )
-    alerts = unknown.groupBy("customer_id").applyInPandasWithState(
-        _emit_first(["customer_id"]), ALERT_SCHEMA, _EMITTED, "append", GroupStateTimeout.NoTimeout
-    )
     log = BatchLog(rows.sparkSession, output, ALERT_SCHEMA)
-    return start_for_each_batch(alerts, log.write, checkpoint, name="new_customer_alerts")
+    return _update_log(_first_rows(unknown, ["customer_id"]), log, checkpoint, "new_customer_alerts")
 
 
 def new_customer_alerts_result(spark: SparkSession, output: str) -> DataFrame:
