@@ -6,7 +6,8 @@ from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from tillgraph.operators import learning
 from tillgraph.plans import analytics
 from tillgraph.plans.graph_reports import PURCHASES_SQL
-from tillgraph.sources.tables import read_purchase_rows
+from tillgraph.schema import BOUGHT_SCHEMA, CUSTOMERS_SCHEMA, PRODUCTS_SCHEMA
+from tillgraph.sources.tables import PurchaseGraph, read_purchase_rows
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -242,3 +243,15 @@ def test_components_of_a_long_chain(spark):
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {1: 1, 2: 1} | {i: 10 for i in range(10, 511)}
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_recommendations_for_ids_beyond_32_bits(spark):
+    far = 1 << 40
+    bought = [(far + c, far + p, "b", "l", 10 * c + p, "2020-01-01", True, "Approved", 2.0, 1.0) for c in range(8) for p in range(6) if (c + p) % 3]
+    graph = PurchaseGraph(
+        spark.createDataFrame([(far + c,) for c in range(8)], CUSTOMERS_SCHEMA),
+        spark.createDataFrame([(far + p, "b", "l") for p in range(6)], PRODUCTS_SCHEMA),
+        spark.createDataFrame(bought, BOUGHT_SCHEMA),
+    )
+    found = {(r["customer_id"], r["product_id"]) for r in learning.recommend_products(graph).collect()}
+    assert found == {(far + c, far + p) for c in range(8) for p in range(6) if (c + p) % 3 == 0}

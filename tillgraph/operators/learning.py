@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from tillgraph.operators.clean import clean_rows
 from tillgraph.operators.network import buyer_pairs
 from tillgraph.operators.reports import customer_rfm
-from tillgraph.session import ship_package
+from tillgraph.session import new_work_folder, ship_package
 from tillgraph.sources.tables import PurchaseGraph
 
 SEED = 42
@@ -122,6 +122,20 @@ def holdout_auc(scores: DataFrame, labels: DataFrame) -> float:
 
 # Customers and products are scored in blocks of about so many, each pair of blocks in one task.
 BLOCK_ROWS = 4096
+# ALS takes ids up to this one.
+LARGEST_ALS_ID = (1 << 31) - 1
+
+
+def _numbered(ids: DataFrame) -> DataFrame:
+    """The distinct values of a one-column table, each with a ``number`` counted from 0."""
+    spark, name = ids.sparkSession, ids.columns[0]
+    folder, place = new_work_folder(spark, "numbered-ids"), F.monotonically_increasing_id()
+    parts = ids.distinct().select(name, F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place"))
+    parts.write.parquet(folder)
+    parts = spark.read.schema(parts.schema).parquet(folder)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    return parts.join(F.broadcast(starts), "part").select(name, (F.col("start") + F.col("place")).cast("int").alias("number"))
 
 
 def _top_unbought(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -134,7 +148,9 @@ def _top_unbought(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFr
         for customer, bought, own in zip(users["customer_id"], users["bought"], scores, strict=True):
             if bought is not None:
                 own[[position[item] for item in bought if item in position]] = -np.inf
-            best = np.lexsort((ids, -own))[: min(k, int(np.isfinite(own).sum()))]
+            least = np.partition(own, -k)[-k] if len(own) > k else -np.inf
+            near = np.flatnonzero((own >= least) & np.isfinite(own))
+            best = near[np.lexsort((ids[near], -own[near]))[:k]]
             found["customer_id"] += [customer] * len(best)
             found["product_id"] += ids[best].tolist()
             found["score"] += own[best].tolist()
@@ -162,12 +178,24 @@ def recommend_products(graph: PurchaseGraph, rows: DataFrame | None = None, k: i
         regParam=0.05,
         alpha=10.0,
     )
-    model = als.fit(pairs.select("customer_id", "product_id", F.col("weight").cast("float")))
+    rated, numbers = pairs.select("customer_id", "product_id", F.col("weight").cast("float")), {}
+    largest = pairs.agg(F.max(F.abs("customer_id")).alias("customer_id"), F.max(F.abs("product_id")).alias("product_id")).first()
+    for column in ("customer_id", "product_id"):
+        if (largest[column] or 0) > LARGEST_ALS_ID:
+            numbers[column] = _numbered(pairs.select(column))
+            rated = rated.join(numbers[column], column).drop(column).withColumnRenamed("number", column)
+    model = als.fit(rated)
     bought = pairs.select("customer_id", "product_id")
     if rows is not None:
         bought = bought.unionByName(rows.select("customer_id", "product_id")).distinct()
     ship_package(spark)
-    users, items = model.userFactors, model.itemFactors
+
+    def factors(learned: DataFrame, column: str) -> DataFrame:
+        if column in numbers:
+            return learned.join(numbers[column], F.col("id") == F.col("number")).select(column, "features")
+        return learned.select(F.col("id").cast("long").alias(column), "features")
+
+    users, items = factors(model.userFactors, "customer_id"), factors(model.itemFactors, "product_id")
     parts, blocks = (max(1, -(-table.count() // BLOCK_ROWS)) for table in (users, items))
 
     def block(column: str) -> Column:
@@ -175,9 +203,9 @@ def recommend_products(graph: PurchaseGraph, rows: DataFrame | None = None, k: i
 
     had = bought.select("customer_id", "product_id", block("product_id")).groupBy("customer_id", "block")
     had = had.agg(F.collect_list("product_id").alias("bought"))
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
-    asked = users.select(F.col("id").cast("long").alias("customer_id"), "features", part, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    offered = items.select(F.col("id").cast("long").alias("product_id"), "features", block("id"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int").alias("part")
+    asked = users.select("customer_id", "features", part, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    offered = items.select("product_id", "features", block("product_id"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     found = (
         asked.join(had, ["customer_id", "block"], "left")
         .groupBy("block", "part")
