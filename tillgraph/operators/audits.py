@@ -17,8 +17,11 @@ LATE_AFTER_DAYS = 7
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """Rows identical in every column (nulls equal, NaN equal), with their number of copies."""
-    return rows.groupBy(*PURCHASE_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    """Rows identical in every column (nulls equal, NaN equal), with their number of copies.
+
+    Most rows have no copy, so counting before the shuffle would only fill memory.
+    """
+    return rows.repartition("transaction_id").groupBy(*PURCHASE_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 def transaction_id_conflicts(rows: DataFrame) -> DataFrame:
