@@ -68,7 +68,8 @@ def repurchase_chances(rows: DataFrame, start: dt.date, days: int = DAYS, lesson
     """
     spark = rows.sparkSession
     day = iso_date("transaction_date").alias("day")
-    visits = rows.select("customer_id", day).where(F.col("day") < F.lit(start)).distinct()
+    # Shuffled first: a distinct on the scan's side would hold most customers' days in every task.
+    visits = rows.select("customer_id", day).where(F.col("day") < F.lit(start)).repartition("customer_id", "day").distinct()
     customers = _customers_at(visits, start, days, lessons)
     folder = new_work_folder(spark, "repurchase")
     customers.write.parquet(folder)
