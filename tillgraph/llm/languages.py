@@ -1,7 +1,7 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
-Each language has the set of letter n-grams that a fair share of its sample
-documents contain. The sets are stored as Bloom filters laid side by side: slot
+Each language has the set of letter n-grams that a fair share of its documents
+contain. The sets are stored as Bloom filters laid side by side: slot
 ``i`` of the table holds one bit per language, so reading an n-gram's few slots
 and combining them gives every language that contains it. A text's n-grams are
 counted per language, the counts are corrected for each filter's false
@@ -25,6 +25,8 @@ GRAM = 4
 UNKNOWN = "und"
 # Characters looked at together: bounds memory however long a text is.
 _SLICE_CHARS = 1 << 17
+# N-grams of one language that a task holds before it counts them.
+_HELD_GRAMS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD: list[np.ndarray] = []
 
@@ -135,37 +137,43 @@ class LanguageFilters:
         )
 
 
-def _sample(labelled: DataFrame, per_language: int) -> tuple[DataFrame, DataFrame]:
-    """About that many rows of each language, and the number of rows that each has."""
-    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language), sizes
-
-
-def fit(labelled: DataFrame, per_language: int = 1000, least_share: float = 0.01) -> LanguageFilters:
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, gram, texts): in how many texts of a language an n-gram is, in parts to be summed."""
+    held: dict[str, list[np.ndarray]] = {}
+    sizes: dict[str, int] = {}
+
+    def counted(lang: str) -> pa.RecordBatch:
+        grams, texts = np.unique(np.concatenate(held.pop(lang)), return_counts=True)
+        del sizes[lang]
+        columns = [pa.repeat(pa.scalar(lang, pa.string()), len(grams)), pa.array(grams.view(np.int64)), pa.array(texts, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "texts"])
+
+    for batch in released(batches):
+        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+            lang = lang.as_py()
+            parts = [hashes for hashes, _ in _pieces([text.as_py()])]
+            if parts:
+                own = np.unique(np.concatenate(parts))
+                held.setdefault(lang, []).append(own)
+                sizes[lang] = sizes.get(lang, 0) + len(own)
+                if sizes[lang] >= _HELD_GRAMS:
+                    yield counted(lang)
+    for lang in list(held):
+        yield counted(lang)
+
+
+def fit(labelled: DataFrame, least_share: float = 0.01) -> LanguageFilters:
     """Learn the filters from rows (doc_id, text, lang).
 
-    About ``per_language`` documents of each language are used, chosen by a
-    hash of their id; an n-gram belongs to a language if at least
-    ``least_share`` of them contain it. Rows without text or lang are ignored.
+    An n-gram belongs to a language if at least ``least_share`` of its documents
+    contain it. Rows without text or lang are ignored.
     """
     ship_package(labelled.sparkSession)
-    chosen, sizes = _sample(labelled, per_language)
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in released(batches):
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                parts = [hashes for hashes, _ in _pieces([text])]
-                own = np.unique(np.concatenate(parts)) if parts else np.empty(0, dtype=np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(own), pa.string()), pa.array(own.view(np.int64))], names=["lang", "gram"]
-                )
-
-    held = chosen.select("lang", "text").mapInArrow(grams, "lang string, gram long").groupBy("lang", "gram").count()
-    least = F.greatest(F.lit(1.0), F.lit(least_share) * F.least(F.col("size"), F.lit(per_language)))
-    kept = held.join(F.broadcast(sizes.withColumnRenamed("count", "size")), "lang").where(F.col("count") >= least)
-    # Bounded by per_language and least_share: few n-grams are in that share of the sample.
+    rows = labelled.select("lang", "text").where("text is not null and lang is not null")
+    held = rows.mapInArrow(_count_grams, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    kept = held.join(F.broadcast(sizes), "lang").where(F.col("texts") >= F.lit(least_share) * F.col("size"))
+    # Bounded by least_share: few n-grams are in that share of a language's documents.
     found = kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect()
     return LanguageFilters.build({r["lang"]: np.array(r["grams"], dtype=np.int64).view(np.uint64) for r in found})
 
@@ -193,13 +201,14 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return docs.withColumn("_found", once("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
 
 
-def least_scores(labelled: DataFrame, filters: LanguageFilters, share: float, per_language: int = 1000) -> dict[str, float]:
+def least_scores(labelled: DataFrame, filters: LanguageFilters, share: float) -> dict[str, float]:
     """For each language the score under which a text is hardly in it.
 
     That is ``share`` of what the language's own documents reach in the middle,
     or what all but a twentieth of them reach if that is less: scripts with many
     letters have few n-grams in common.
     """
-    found = identify(_sample(labelled, per_language)[0].select("text", "lang"), filters).where("lang = lang_pred")
+    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    found = identify(rows, filters).where("lang = lang_pred")
     reached = found.groupBy("lang").agg(F.percentile_approx("score", [0.05, 0.5]).alias("score")).collect()
     return {r["lang"]: min(r["score"][0], share * r["score"][1]) for r in reached}
