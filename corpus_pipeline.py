@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgraph.llm import languages, near_duplicates, packing, secret_scan
-from tillgraph.llm.memory import release_freed_memory
-from tillgraph.session import new_work_folder, ship_package
+from tillgraph.session import new_work_folder
 
 # A text that reaches less than this share of a language's usual score is not in it.
 LEAST_KNOWN = 0.2
@@ -46,14 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace the secrets in every text by a mark; all documents stay."""
-    ship_package(spark)
-
-    @F.pandas_udf("string")
-    def masked(texts):
-        release_freed_memory()
-        return texts.map(secret_scan.mask_secrets, na_action="ignore")
-
-    return docs.withColumn("text", masked("text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = secret_scan.mask_documents(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

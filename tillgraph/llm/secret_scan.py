@@ -103,6 +103,22 @@ def mask_secrets(text: str | None) -> str | None:
     return text if not kept else "".join(kept) + text[at:]
 
 
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in ``text`` masked; a few texts at a time are held besides their batch."""
+    ship_package(docs.sparkSession)
+    place = docs.columns.index("text")
+
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in released(batches):
+            for at in range(0, batch.num_rows, 256):
+                columns = batch.slice(at, 256).columns
+                texts = [mask_secrets(text) for text in columns[place].to_pylist()]
+                columns[place] = pa.array(texts, columns[place].type)
+                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return docs.mapInArrow(masked, docs.schema)
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per document with the kinds, starts and ends of its secrets, in step (empty arrays if none)."""
     ship_package(docs.sparkSession)
