@@ -2,7 +2,10 @@
 
 import pytest
 
+from tillgraph.operators import audits, graph
+from tillgraph.operators.clean import clean_rows
 from tillgraph.plans import graph_reports, raw_rows
+from tillgraph.sources.tables import read_purchase_rows
 
 
 def physical(df):
@@ -37,3 +40,15 @@ def test_customer_check_runs_after_aggregation(spark, sf001):
     join_line = next(i for i, line in enumerate(plan.splitlines()) if "Join Inner" in line)
     aggregate_line = next(i for i, line in enumerate(plan.splitlines()) if "Aggregate" in line and "sum" in line)
     assert join_line < aggregate_line
+
+
+def _aggregates_before_shuffle(df):
+    """Whether the plan counts rows on the scan's side of the exchange."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "HashAggregate" in plan[plan.rindex("Exchange hashpartitioning(") :]
+
+
+def test_rows_that_hardly_repeat_are_shuffled_before_they_are_counted(spark, sf001):
+    rows = read_purchase_rows(spark, sf001)
+    assert not _aggregates_before_shuffle(audits.duplicate_rows(rows))
+    assert not _aggregates_before_shuffle(graph.bought_edges(clean_rows(rows), None, match="variant"))

@@ -65,6 +65,8 @@ def bought_edges(clean: DataFrame, products: DataFrame, match: str = "product_id
     """
     if match not in MATCH_MODES:
         raise ValueError(f"match must be one of {MATCH_MODES}, got {match!r}")
+    # Few sales repeat: a distinct before the shuffle would hold nearly all rows in memory.
+    clean = clean.repartition("transaction_id")
     if match == "variant":
         return clean.select(*EDGE_COLUMNS).distinct()
     sales = clean.select(*SALE_COLUMNS).distinct()
@@ -93,7 +95,11 @@ def insert_absent(
     """
     columns = existing.columns
     keys = keys or columns
-    incoming = incoming.select(*columns).distinct()
+    incoming = incoming.select(*columns)
+    if narrow_on is not None:
+        # Few of a batch's rows repeat; each task then holds its share of them only.
+        incoming = incoming.repartition(narrow_on)
+    incoming = incoming.distinct()
     stored_keys = existing.select(*keys)
     if narrow_on is not None:
         span = incoming.agg(
