@@ -70,6 +70,18 @@ def test_totals_and_counts_count_each_sale_once(spark, landing):
     assert_same_rows(rows_of_spark(monitors.purchase_counts_result(spark, out_c)), rows_of_spark(want_c))
 
 
+def test_seen_sales_are_kept_in_tables_not_in_stream_state(spark, landing):
+    _, folder, _, tmp = landing
+    rows = monitors.purchase_row_stream(spark, folder, 2)
+    for query in (
+        monitors.stream_total_spent(rows, str(tmp / "totals"), str(tmp / "ck_t")),
+        monitors.stream_purchase_counts(rows, str(tmp / "counts"), str(tmp / "ck_c")),
+        *monitors.stream_daily_spend(rows, str(tmp / "daily"), str(tmp / "ck_d")),
+    ):
+        run_until_drained(query)
+        assert query.recentProgress and not any(progress["stateOperators"] for progress in query.recentProgress)
+
+
 def test_daily_spend_and_late_arrivals(spark, landing):
     rows, folder, hidden, tmp = landing
     out_d, out_l = str(tmp / "daily"), str(tmp / "late")

@@ -2,15 +2,16 @@
 
 Rows land as Parquet files in a folder; Structured Streaming reads new files
 in arrival order. Figures that count each distinct sale once keep the seen
-sales in the state store (``dropDuplicates``), aggregates are maintained by
-streaming aggregation in update mode, and each batch's updated rows go to a
-``BatchLog``; the newest row per key is the current figure. Nothing is
-dropped for lateness: no watermark discards rows.
-
-Checkpoints hold the source progress and the state, so a restart resumes
-without counting any row twice. Per-sale state grows with the number of
-distinct sales, so sessions from ``build_session`` keep it in the RocksDB
-state store.
+sales in a ``BatchLog``: every batch adds those that no earlier batch had, and
+the figures' changes, so the current figure of a key is the sum of its rows.
+Both are plain tables, which Spark joins and spills like any other. Other
+aggregates are maintained by streaming aggregation in update mode; the newest
+row per key is the current figure. Nothing is dropped for lateness: no
+watermark discards rows.
+
+Checkpoints hold the source progress, and a batch run again after a stop
+replaces what it wrote before, so a restart counts no row twice. Sessions from
+``build_session`` keep the state of streaming aggregations in RocksDB.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tillgraph.operators.clean import clean_rows, fill_all
 from tillgraph.schema import CLEAN_SCHEMA, LOADER_COLUMNS, PURCHASE_ROWS_SCHEMA
 from tillgraph.streaming.batch_log import BatchLog, start_for_each_batch
 
+SUM_TYPE = T.DecimalType(38, 6)
+
 
 def purchase_row_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the raw-row Parquet files landing in ``folder``, oldest file first."""
@@ -35,9 +38,37 @@ def purchase_row_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return reader.parquet(folder)
 
 
-def distinct_sales(rows: DataFrame) -> DataFrame:
-    """Each distinct filled sale once, across the whole stream (per-sale state)."""
-    return clean_rows(rows).dropDuplicates(LOADER_COLUMNS)
+def new_sales(rows: DataFrame, seen: BatchLog, batch_id: int) -> DataFrame:
+    """The batch's distinct filled sales that no earlier batch had, as written to ``seen``."""
+    earlier = seen.read().where(F.col("batch_id") < batch_id).select(*LOADER_COLUMNS, F.lit(False).alias("new"))
+    sales = earlier.unionByName(clean_rows(rows).withColumn("new", F.lit(True)))
+    # Few sales repeat: grouped before the shuffle, nearly all would be held in memory.
+    grouped = sales.repartition("transaction_id").groupBy(*LOADER_COLUMNS).agg(F.min("new").alias("new"))
+    seen.write(grouped.where("new"), batch_id)
+    return seen.read().where(F.col("batch_id") == batch_id)
+
+
+def _stream_sales_sums(rows: DataFrame, keys: list[str], output: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Purchases and exact spend per key, of the sales that are new in each batch."""
+    seen, sums = BatchLog(rows.sparkSession, f"{output}/sales", CLEAN_SCHEMA), _sums_log(rows.sparkSession, output, keys)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sales = new_sales(batch, seen, batch_id).groupBy(*keys)
+        spent = F.sum(F.col("standard_cost").cast(MONEY_TYPE)).cast(SUM_TYPE).alias("spent")
+        sums.write(sales.agg(F.count(F.lit(1)).alias("purchases"), spent), batch_id)
+
+    return start_for_each_batch(rows, add, checkpoint, name=name)
+
+
+def _sums_log(spark: SparkSession, output: str, keys: list[str]) -> BatchLog:
+    sums = [T.StructField("purchases", T.LongType()), T.StructField("spent", SUM_TYPE)]
+    return BatchLog(spark, f"{output}/sums", T.StructType([CLEAN_SCHEMA[key] for key in keys] + sums))
+
+
+def _sales_sums(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """Purchases and exact spend per key over all batches."""
+    changes = _sums_log(spark, output, keys).read().groupBy(*keys)
+    return changes.agg(F.sum("purchases").alias("purchases"), F.sum("spent").cast(SUM_TYPE).alias("spent"))
 
 
 def _update_log(aggregated: DataFrame, log: BatchLog, checkpoint: str, name: str) -> StreamingQuery:
@@ -47,92 +78,44 @@ def _update_log(aggregated: DataFrame, log: BatchLog, checkpoint: str, name: str
 # ---------------------------------------------------------------- aggregates
 
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("Customer_ID", T.LongType()),
-        T.StructField("Total_Spent", T.DoubleType()),
-        T.StructField("Transaction_Count", T.LongType()),
-    ]
-)
-
-
 def stream_total_spent(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Total spend and purchases per customer over distinct sales, updated after every batch."""
-    totals = distinct_sales(rows).groupBy(F.col("customer_id").alias("Customer_ID")).agg(
-        F.sum(F.col("standard_cost").cast(MONEY_TYPE)).cast("double").alias("Total_Spent"),
-        F.count(F.lit(1)).alias("Transaction_Count"),
-    )
-    return _update_log(totals, BatchLog(rows.sparkSession, output, TOTALS_SCHEMA), checkpoint, "total_spent")
+    return _stream_sales_sums(rows, ["customer_id"], output, checkpoint, "total_spent")
 
 
 def total_spent_result(spark: SparkSession, output: str) -> DataFrame:
-    return BatchLog(spark, output, TOTALS_SCHEMA).latest(["Customer_ID"])
-
-
-COUNTS_SCHEMA = T.StructType(
-    [T.StructField("Product_ID", T.LongType()), T.StructField("Purchase_Count", T.LongType())]
-)
+    return _sales_sums(spark, output, ["customer_id"]).select(
+        F.col("customer_id").alias("Customer_ID"),
+        F.col("spent").cast("double").alias("Total_Spent"),
+        F.col("purchases").alias("Transaction_Count"),
+    )
 
 
 def stream_purchase_counts(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Purchases per product id over distinct sales, updated after every batch."""
-    counts = distinct_sales(rows).groupBy(F.col("product_id").alias("Product_ID")).agg(
-        F.count(F.lit(1)).alias("Purchase_Count")
-    )
-    return _update_log(counts, BatchLog(rows.sparkSession, output, COUNTS_SCHEMA), checkpoint, "purchase_counts")
+    return _stream_sales_sums(rows, ["product_id"], output, checkpoint, "purchase_counts")
 
 
 def purchase_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    return BatchLog(spark, output, COUNTS_SCHEMA).latest(["Product_ID"])
-
-
-DAILY_SALES_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_date", T.StringType()),
-        T.StructField("purchase_count", T.LongType()),
-        T.StructField("total_spent", T.DoubleType()),
-    ]
-)
-DAILY_CUSTOMERS_SCHEMA = T.StructType(
-    [T.StructField("transaction_date", T.StringType()), T.StructField("customer_count", T.LongType())]
-)
+    return _sales_sums(spark, output, ["product_id"]).select(
+        F.col("product_id").alias("Product_ID"), F.col("purchases").alias("Purchase_Count")
+    )
 
 
 def stream_daily_spend(rows: DataFrame, output: str, checkpoint: str) -> list[StreamingQuery]:
     """Purchases, spend and distinct customers per transaction date, late rows included.
 
-    Two streaming queries share the source: one counts distinct sales and
-    spend per date, the other distinct (date, customer) pairs. A late row
-    updates its date's figures whenever it arrives.
+    The sums are kept per date and customer. A late row updates its date's
+    figures whenever it arrives.
     """
-    spark = rows.sparkSession
-    sales = distinct_sales(rows).groupBy("transaction_date").agg(
-        F.count(F.lit(1)).alias("purchase_count"),
-        F.sum(F.col("standard_cost").cast(MONEY_TYPE)).cast("double").alias("total_spent"),
-    )
-    customers = (
-        clean_rows(rows)
-        .select("transaction_date", "customer_id")
-        .dropDuplicates(["transaction_date", "customer_id"])
-        .groupBy("transaction_date")
-        .agg(F.count(F.lit(1)).alias("customer_count"))
-    )
-    return [
-        _update_log(sales, BatchLog(spark, f"{output}/sales", DAILY_SALES_SCHEMA), f"{checkpoint}/sales", "daily_sales"),
-        _update_log(
-            customers,
-            BatchLog(spark, f"{output}/customers", DAILY_CUSTOMERS_SCHEMA),
-            f"{checkpoint}/customers",
-            "daily_customers",
-        ),
-    ]
+    return [_stream_sales_sums(rows, ["transaction_date", "customer_id"], output, checkpoint, "daily_spend")]
 
 
 def daily_spend_result(spark: SparkSession, output: str) -> DataFrame:
-    sales = BatchLog(spark, f"{output}/sales", DAILY_SALES_SCHEMA).latest(["transaction_date"])
-    customers = BatchLog(spark, f"{output}/customers", DAILY_CUSTOMERS_SCHEMA).latest(["transaction_date"])
-    return sales.join(customers, "transaction_date").select(
-        "transaction_date", "purchase_count", "customer_count", "total_spent"
+    return _sales_sums(spark, output, ["transaction_date", "customer_id"]).groupBy("transaction_date").agg(
+        F.sum("purchases").alias("purchase_count"),
+        F.count(F.lit(1)).alias("customer_count"),
+        F.sum("spent").cast("double").alias("total_spent"),
     )
 
 
