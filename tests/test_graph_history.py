@@ -53,6 +53,22 @@ def test_reports_follow_every_load(spark, sf001):
     assert_reports(reports.read(3).collect(), recomputed(store.read()))
 
 
+def test_only_a_repeated_load_compares_its_edges_with_the_store_again(spark, sf001, monkeypatch):
+    compared, insert_absent = [], maintained_reports.graph_ops.insert_absent
+    monkeypatch.setattr(
+        maintained_reports.graph_ops, "insert_absent",
+        lambda stored, *rest, **options: compared.append(len(stored.columns)) or insert_absent(stored, *rest, **options))
+    store = copy_graph(spark, read_stored_graph(spark, sf001), "test-first-load")
+    reports = maintained_reports.MaintainedReports(store, f"{store.path}/reports")
+    reports.start()
+    rows = read_purchase_rows(spark, sf001)
+    reports.load(1, rows)
+    assert compared.count(len(store.read().bought.columns)) == 1
+    edges = store.read().bought.count()
+    reports.load(1, rows)
+    assert compared.count(len(store.read().bought.columns)) == 2 and store.read().bought.count() == edges
+
+
 @pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
 def test_forecast_beats_the_last_period(spark, request, folder):
     base = request.getfixturevalue(folder)

@@ -71,6 +71,7 @@ class MaintainedReports:
     def load(self, number: int, rows: DataFrame, match: str = "product_id") -> None:
         """Merge raw rows into the graph as load ``number`` and bring the reports up to date."""
         check_loadable(rows)
+        repeated = path_exists(self.spark, f"{self.folder}/load-{number}/customers/_SUCCESS")
         clean, before = clean_rows(rows), self.store.read()
         new = {
             "customers": graph_ops.insert_absent(before.customers, graph_ops.customer_nodes(clean)),
@@ -82,11 +83,17 @@ class MaintainedReports:
         if path_exists(self.spark, f"{self.folder}/{edges}/_SUCCESS"):
             new["bought"] = self._written(edges, before.bought)
         else:
-            incoming = graph_ops.bought_edges(clean, products, match)
-            new["bought"] = self._written(edges, graph_ops.insert_absent(before.bought, incoming, narrow_on="transaction_id"))
+            incoming = graph_ops.bought_edges(clean, products, match).persist()
+            try:
+                new["bought"] = self._written(edges, graph_ops.insert_absent(before.bought, incoming, narrow_on="transaction_id"))
+            finally:
+                incoming.unpersist()
         for table, absent in new.items():
-            narrow_on = "transaction_id" if table == "bought" else None
-            self.store.append(table, graph_ops.insert_absent(self.store.read_table(table), absent, narrow_on=narrow_on))
+            # Only a load that stopped may have stored some of its rows already.
+            if repeated:
+                narrow_on = "transaction_id" if table == "bought" else None
+                absent = graph_ops.insert_absent(self.store.read_table(table), absent, narrow_on=narrow_on)
+            self.store.append(table, absent)
         added = new["bought"].union(self._completed(new))
         earlier = self.read_sums(number - 1)
         merged(earlier.union(summaries(added))).write.mode("overwrite").parquet(f"{self.folder}/reports-{number}")
