@@ -82,6 +82,19 @@ def test_seen_sales_are_kept_in_tables_not_in_stream_state(spark, landing):
         assert query.recentProgress and not any(progress["stateOperators"] for progress in query.recentProgress)
 
 
+def test_tasks_that_compare_sales_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(graph_ops, "ROWS_PER_TASK", 100)
+    stored = spark.range(500).selectExpr("id as transaction_id", "'a' as brand")
+    # Null ids meet as equal; sale 1 has another brand, so it is another row.
+    batch = spark.range(250, 1250).selectExpr("id as transaction_id", "'a' as brand").union(
+        spark.createDataFrame([(1, "b"), (1, "b"), (None, "a")], "transaction_id long, brand string"))
+    stored = stored.union(spark.createDataFrame([(None, "a")], "transaction_id long, brand string"))
+    found = graph_ops.insert_absent(stored, batch, narrow_on="transaction_id")
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted(map(tuple, found.collect())) == [(1, "b"), *((i, "a") for i in range(500, 1250))]
+    assert graph_ops.insert_absent(None, batch, narrow_on="transaction_id").count() == 1002
+
+
 def test_daily_spend_and_late_arrivals(spark, landing):
     rows, folder, hidden, tmp = landing
     out_d, out_l = str(tmp / "daily"), str(tmp / "late")

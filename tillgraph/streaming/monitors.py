@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillgraph.functions.columns import MONEY_TYPE, utc_date
 from tillgraph.operators.audits import LATE_AFTER_DAYS, with_delay_days
 from tillgraph.operators.clean import clean_rows, fill_all
+from tillgraph.operators.graph import insert_absent
 from tillgraph.schema import CLEAN_SCHEMA, LOADER_COLUMNS, PURCHASE_ROWS_SCHEMA
 from tillgraph.streaming.batch_log import BatchLog, start_for_each_batch
 
@@ -40,11 +41,8 @@ def purchase_row_stream(spark: SparkSession, folder: str, files_per_batch: int |
 
 def new_sales(rows: DataFrame, seen: BatchLog, batch_id: int) -> DataFrame:
     """The batch's distinct filled sales that no earlier batch had, as written to ``seen``."""
-    earlier = seen.read().where(F.col("batch_id") < batch_id).select(*LOADER_COLUMNS, F.lit(False).alias("new"))
-    sales = earlier.unionByName(clean_rows(rows).withColumn("new", F.lit(True)))
-    # Few sales repeat: grouped before the shuffle, nearly all would be held in memory.
-    grouped = sales.repartition("transaction_id").groupBy(*LOADER_COLUMNS).agg(F.min("new").alias("new"))
-    seen.write(grouped.where("new"), batch_id)
+    earlier = seen.read().where(F.col("batch_id") < batch_id).select(*LOADER_COLUMNS) if batch_id else None
+    seen.write(insert_absent(earlier, clean_rows(rows), narrow_on="transaction_id"), batch_id)
     return seen.read().where(F.col("batch_id") == batch_id)
 
 
