@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.landing import land_in_order
@@ -8,6 +9,7 @@ from tests.oracle import assert_same_rows, rows_of_spark
 from tillgraph.operators import audits, reports
 from tillgraph.operators import graph as graph_ops
 from tillgraph.operators.clean import clean_rows
+from tillgraph.plans.loads import load_batch
 from tillgraph.sources.graph_store import GraphStore
 from tillgraph.sources.tables import read_purchase_rows, read_stored_graph
 from tillgraph.streaming import ingest, monitors
@@ -82,6 +84,16 @@ def test_seen_sales_are_kept_in_tables_not_in_stream_state(spark, landing):
         assert query.recentProgress and not any(progress["stateOperators"] for progress in query.recentProgress)
 
 
+def test_a_batch_is_compared_with_stored_rows_in_one_shuffle_without_caching(spark, landing, monkeypatch):
+    rows, _, _, tmp = landing
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("a batch was cached"))
+    store = GraphStore(spark, str(tmp / "graph"))
+    for batch in (rows.where("transaction_id % 3 = 0"), rows.where("transaction_id % 3 < 2")):
+        load_batch(store, batch, match="variant")
+    expected = graph_ops.build_graph(rows.where("transaction_id % 3 < 2"), match="variant").bought
+    assert_same_rows(rows_of_spark(store.read().bought), rows_of_spark(expected))
+
+
 def test_tasks_that_compare_sales_hold_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(graph_ops, "ROWS_PER_TASK", 100)
     stored = spark.range(500).selectExpr("id as transaction_id", "'a' as brand")

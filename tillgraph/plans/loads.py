@@ -118,7 +118,7 @@ def load_batch(store: GraphStore, rows: DataFrame, match: str = "product_id", va
     clean = clean_rows(rows)
     _append_absent(store, "customers", graph_ops.customer_nodes(clean))
     _append_absent(store, "products", graph_ops.product_nodes(clean))
-    incoming = graph_ops.bought_edges(clean, store.read_table("products"), match)
+    incoming = graph_ops.sale_edges(clean, store.read_table("products"), match)
     _append_absent(store, "bought", incoming, narrow_on="transaction_id")
     return store.read()
 
@@ -156,17 +156,10 @@ def load_with_repaired_brands(store: GraphStore, rows: DataFrame, repairs_path:
 def _append_absent(store: GraphStore, table: str, incoming: DataFrame, narrow_on: str | None = None) -> None:
     """Append the distinct rows of ``incoming`` that the stored table does not hold.
 
-    A table never written yet holds nothing, so its first load appends the
-    (already distinct) rows without an anti-join.
+    A table never written yet holds nothing to compare them with.
     """
-    if not store.has_table(table):
-        store.append(table, incoming)
-        return
-    incoming = incoming.persist()
-    try:
-        store.append(table, graph_ops.insert_absent(store.read_table(table), incoming, narrow_on=narrow_on))
-    finally:
-        incoming.unpersist()
+    stored = store.read_table(table) if store.has_table(table) else None
+    store.append(table, graph_ops.insert_absent(stored, incoming, narrow_on=narrow_on))
 
 
 def copy_graph(spark: SparkSession, graph: PurchaseGraph, purpose: str, as_sets: bool = True) -> GraphStore:
@@ -224,7 +217,7 @@ def incremental_load_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = read_stored_graph(spark, base_dir)
     clean = clean_rows(read_purchase_rows(spark, base_dir))
     products = graph_ops.merge_rows(stored.products, graph_ops.product_nodes(clean))
-    return graph_ops.insert_absent(stored.bought, graph_ops.bought_edges(clean, products), narrow_on="transaction_id")
+    return graph_ops.insert_absent(stored.bought, graph_ops.sale_edges(clean, products), narrow_on="transaction_id")
 
 
 def merge_customer_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,7 +239,7 @@ def merge_product_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_bought_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the absent one-variant edges of the raw rows to a copy of the stored edges."""
     store = _copy_table(spark, base_dir, "bought", "merge-edges")
-    incoming = graph_ops.bought_edges(clean_rows(read_purchase_rows(spark, base_dir)), None, match="variant")
+    incoming = graph_ops.sale_edges(clean_rows(read_purchase_rows(spark, base_dir)), None, match="variant")
     store.append("bought", graph_ops.insert_absent(store.read_table("bought"), incoming, narrow_on="transaction_id"))
     return store.read_table("bought")
 

@@ -83,11 +83,8 @@ class MaintainedReports:
         if path_exists(self.spark, f"{self.folder}/{edges}/_SUCCESS"):
             new["bought"] = self._written(edges, before.bought)
         else:
-            incoming = graph_ops.bought_edges(clean, products, match).persist()
-            try:
-                new["bought"] = self._written(edges, graph_ops.insert_absent(before.bought, incoming, narrow_on="transaction_id"))
-            finally:
-                incoming.unpersist()
+            incoming = graph_ops.sale_edges(clean, products, match)
+            new["bought"] = self._written(edges, graph_ops.insert_absent(before.bought, incoming, narrow_on="transaction_id"))
         for table, absent in new.items():
             # Only a load that stopped may have stored some of its rows already.
             if repeated:
