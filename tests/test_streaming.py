@@ -193,6 +193,32 @@ def test_csv_stream_equals_quarantine_load_of_all_files(spark, tmp_path):
     quarantine_load(batch_store, records, str(tmp_path / "batch-quarantine"), match="variant")
     assert sorted(rows_of_spark(store.read().bought), key=repr) == sorted(rows_of_spark(batch_store.read().bought), key=repr)
     assert store.read().bought.count() == 4
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine")).select("record_number", "column").collect()
+    assert [tuple(row) for row in set_aside] == [(1, "customer_id")]
+
+
+def test_csv_stream_parses_each_file_once(spark, tmp_path, monkeypatch):
+    from tillgraph.sources import csv_exports
+
+    parsed, parse = spark.sparkContext.accumulator(0), csv_exports.raw_records
+
+    def counted(files):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        return parse(files.mapInArrow(count, files.schema))
+
+    monkeypatch.setattr(csv_exports, "raw_records", counted)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A made-up export for the test.
+    (landing / "a.csv").write_text("transaction_id,product_id,customer_id,list_price\n1,10,100,5.0\n2,10,,6.0\n")
+    store = GraphStore(spark, str(tmp_path / "graph"))
+    files = ingest.csv_file_stream(spark, str(landing), 1)
+    run_until_drained(ingest.stream_csv_to_graph(files, store, str(tmp_path / "quarantine"), str(tmp_path / "ck")))
+    assert store.read().bought.count() == 1 and parsed.value == 1
 
 
 def test_workbook_stream_reports_bad_files_and_converts_each_once(spark, tmp_path):

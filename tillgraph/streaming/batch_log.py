@@ -26,9 +26,12 @@ class BatchLog:
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         columns = [f.name for f in self.schema.fields]
-        rows.select(*columns).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        rows.select(*columns).write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def read(self) -> DataFrame:
         """All rows with their ``batch_id``."""

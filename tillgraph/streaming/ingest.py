@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgraph.operators import conform as conform_ops
-from tillgraph.plans.files import quarantine_batch_load
+from tillgraph.plans.files import load_uploads
 from tillgraph.plans.loads import load_batch
 from tillgraph.schema import EXPORT_COLUMNS
-from tillgraph.sources import csv_exports, workbooks
+from tillgraph.sources import workbooks
 from tillgraph.sources.graph_store import GraphStore
 from tillgraph.streaming.batch_log import BatchLog, start_for_each_batch
 
@@ -59,18 +59,12 @@ def stream_csv_to_graph(
     """Load each landed CSV export into the graph, quarantining failing records.
 
     Quarantined fields go to a ``BatchLog`` (path, record number, column, raw
-    value, problem), written before the batch's graph load.
+    value, problem), written before the batch's graph load. Each file is parsed once.
     """
-    spark = files.sparkSession
-    log = BatchLog(spark, quarantine, conform_ops.PROBLEM_SCHEMA)
+    log = BatchLog(files.sparkSession, quarantine, conform_ops.PROBLEM_SCHEMA)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records = csv_exports.raw_records(batch).persist()
-        try:
-            log.write(conform_ops.record_problems(records), batch_id)
-            quarantine_batch_load(store, records, log.read().where(F.col("batch_id") == batch_id), match=match)
-        finally:
-            records.unpersist()
+        load_uploads(store, log.batch_path(batch_id), exports=batch, match=match)
 
     return start_for_each_batch(files, load, checkpoint, name="csv_to_graph")
 
